@@ -56,7 +56,7 @@ def fx_rates_by_date(spark: SparkSession, root: str) -> DataFrame:
 UPSERT_FX_RATES_BY_DATE_SQL = f"""
 WITH f AS (SELECT *, {R.layouts('rate_date')} AS d FROM fx_rates)
 SELECT d AS rate_date,
-       arg_min(currency, (exported_at, src_file, src_row)) AS currency,
-       CAST(arg_max({'e': exchange}, (exported_at, src_file, src_row)).e AS DECIMAL(10,4)) AS exchange
+       arg_min(struct_pack(c := currency), (exported_at, src_file, src_row)).c AS currency,
+       CAST(arg_max(struct_pack(e := exchange), (exported_at, src_file, src_row)).e AS DECIMAL(10,4)) AS exchange
 FROM f WHERE d IS NOT NULL GROUP BY d
 """
