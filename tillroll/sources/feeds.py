@@ -32,3 +32,26 @@ def feed_path(root: str, name: str) -> str:
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily scan one feed table stored as Parquet under ``root``."""
     return spark.read.parquet(feed_path(root, name))
+
+
+# Column layout of each feed as exported (name, Spark SQL type); the
+# provenance columns close every feed.
+_PROVENANCE = (("exported_at", "timestamp"), ("src_file", "string"), ("src_row", "bigint"))
+FEED_COLUMNS = {
+    "order_lines": (("order_number", "bigint"), ("line_item", "int"), ("order_date", "string"),
+                    ("delivery_date", "string"), ("customer_key", "bigint"), ("store_key", "bigint"),
+                    ("product_key", "bigint"), ("quantity", "int"), ("currency_code", "string"))
+    + _PROVENANCE,
+    "shoppers": (("customer_key", "bigint"), ("gender", "string"), ("name", "string"), ("city", "string"),
+                 ("state", "string"), ("state_code", "string"), ("zip_code", "string"),
+                 ("country", "string"), ("continent", "string"), ("birthday", "string")) + _PROVENANCE,
+    "product_catalog": (("product_key", "bigint"), ("product_name", "string"), ("brand", "string"),
+                        ("color", "string"), ("unit_cost_usd", "string"), ("unit_price_usd", "string"),
+                        ("subcategory_key", "bigint"), ("subcategory", "string"),
+                        ("category_key", "bigint"), ("category", "string")) + _PROVENANCE,
+    "outlets": (("store_key", "bigint"), ("country", "string"), ("state", "string"),
+                ("square_meters", "int"), ("open_date", "string")) + _PROVENANCE,
+    "fx_rates": (("rate_date", "string"), ("currency", "string"), ("exchange", "double")) + _PROVENANCE,
+    "field_docs": (("table_name", "string"), ("field_name", "string"), ("description", "string"))
+    + _PROVENANCE,
+}
