@@ -11,13 +11,24 @@ a half-written table behind, and a rerun yields the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import money_lenient, parse_date_layouts, parse_mdy
-from tillroll.operators.current import first_and_last_per_key, latest_per_key
+from tillroll.operators.constraints import first_failure
+from tillroll.operators.current import first_and_last_per_key, latest_per_key, upsert
 from tillroll.plans import reference_sql as R
+from tillroll.session import shared_dir
 from tillroll.sources.feeds import ARRIVAL_ORDER, read_feed
+from tillroll.sources.tables import (
+    current_version_path, new_version_id, read_current, remove_own, write_version,
+)
+
+MONEY_COLUMNS = ("unit_cost_usd", "unit_price_usd")
 
 
 def _fx_parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -60,3 +71,296 @@ SELECT d AS rate_date,
        CAST(arg_max(struct_pack(e := exchange), (exported_at, src_file, src_row)).e AS DECIMAL(10,4)) AS exchange
 FROM f WHERE d IS NOT NULL GROUP BY d
 """
+
+
+# ---------------------------------------------------------------------------
+# Declared schema of the stored tables
+
+STORED_TABLES = ("customers", "products", "stores", "exchange_rates", "data_dictionary", "sales")
+
+STORED_SCHEMAS = {
+    "sales": "order_number bigint, line_item int, order_date date, delivery_date date, customer_key bigint, "
+             "store_key bigint, product_key bigint, quantity int, currency_code string",
+    "customers": "customer_key bigint, gender string, name string, city string, state string, "
+                 "state_code string, zip_code string, country string, continent string, birthday date",
+    "products": "product_key bigint, product_name string, brand string, color string, "
+                "unit_cost_usd decimal(10,2), unit_price_usd decimal(10,2), subcategory_key bigint, "
+                "subcategory string, category_key bigint, category string",
+    "stores": "store_key bigint, country string, state string, square_meters int, open_date date",
+    "exchange_rates": "rate_date date, currency string, exchange decimal(10,4)",
+    "data_dictionary": "table_name string, field_name string, description string",
+}
+STORED_KEYS = {
+    "sales": ("order_number", "line_item"), "customers": ("customer_key",),
+    "products": ("product_key",), "stores": ("store_key",),
+    "exchange_rates": ("rate_date", "currency"), "data_dictionary": ("table_name", "field_name"),
+}
+FEED_OF = {"sales": "order_lines", "customers": "shoppers", "products": "product_catalog",
+           "stores": "outlets", "exchange_rates": "fx_rates", "data_dictionary": "field_docs"}
+
+# Declared text lengths of the stored schema (characters, verbatim).
+TEXT_LIMITS = {
+    "sales": {"currency_code": 3},
+    "customers": {"gender": 10, "state_code": 5, "zip_code": 10, "name": 255, "city": 255, "state": 255,
+                  "country": 255, "continent": 255},
+    "products": {"color": 50, "product_name": 255, "brand": 255, "subcategory": 255, "category": 255},
+    "stores": {"country": 100, "state": 255},
+    "exchange_rates": {"currency": 3},
+    "data_dictionary": {"table_name": 255, "field_name": 255},
+}
+STAMP = list(ARRIVAL_ORDER)
+
+
+def stored_columns(table: str) -> list[str]:
+    # Split on commas outside the parentheses of types such as decimal(10,2).
+    return [part.strip().split(" ")[0] for part in re.split(r",(?![^()]*\))", STORED_SCHEMAS[table])]
+
+
+def _any_null(cols) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+
+
+def _length_rule(table: str):
+    limits = TEXT_LIMITS[table]
+    if not limits:
+        return None
+    return reduce(lambda a, b: a | b, [F.length(c) > n for c, n in limits.items()])
+
+
+def classify(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Raw feed rows with stored names and types, the arrival stamp and the
+    rejection reason (NULL when the row is accepted).
+
+    Reasons, first failing reported: ``null_key``, ``bad_money`` (cost or
+    price text that is not a plain signed decimal or is 10^8 or more),
+    ``bad_rate_date`` (no layout reads the rate date), ``text_length``.
+    Other unparseable dates are not reasons; they are stored as NULL.
+    References of sales lines are checked by :func:`load_warehouse` against
+    the stored dimensions.
+    """
+    raw = read_feed(spark, root, FEED_OF[table])
+    rules = [("null_key", _any_null(STORED_KEYS[table]))]
+    typed = {}
+    if table == "sales":
+        typed = {"order_date": parse_mdy("order_date"), "delivery_date": parse_mdy("delivery_date")}
+    elif table == "customers":
+        typed = {"birthday": parse_mdy("birthday")}
+    elif table == "products":
+        typed = {c: money_lenient(c) for c in MONEY_COLUMNS}
+        rules.append(("bad_money", reduce(lambda a, b: a | b, [
+            F.col(c).isNotNull() & money_lenient(c).isNull() for c in MONEY_COLUMNS])))
+    elif table == "stores":
+        typed = {"open_date": parse_mdy("open_date")}
+    elif table == "exchange_rates":
+        typed = {"rate_date": parse_date_layouts("rate_date"),
+                 "exchange": F.col("exchange").cast("decimal(10,4)")}
+        rules.append(("bad_rate_date", parse_date_layouts("rate_date").isNull()))
+    length = _length_rule(table)
+    if length is not None:
+        rules.append(("text_length", length))
+    # The null-key rule reads the typed key (a rate date that does not parse
+    # is reported as bad_rate_date, not as a NULL key).
+    if table == "exchange_rates":
+        rules[0] = ("null_key", F.col("currency").isNull())
+    reason = first_failure(rules)
+    out = [typed[c].alias(c) if c in typed else F.col(c) for c in stored_columns(table)]
+    return raw.select(*out, *STAMP, reason.alias("reason"))
+
+
+def _empty(spark: SparkSession, table: str) -> DataFrame:
+    schema = STORED_SCHEMAS[table] + ", exported_at timestamp, src_file string, src_row bigint"
+    return spark.createDataFrame([], schema)
+
+
+def ensure_tables(spark: SparkSession, warehouse: str, tables=STORED_TABLES) -> None:
+    """Create each stored table (an empty committed version) if it is missing."""
+    for table in tables:
+        if current_version_path(spark, f"{warehouse}/{table}") is None:
+            write_version(_empty(spark, table), f"{warehouse}/{table}")
+
+
+def stored_table(spark: SparkSession, warehouse: str, table: str, with_stamp: bool = False) -> DataFrame:
+    """The published version of a stored table."""
+    df = read_current(spark, f"{warehouse}/{table}")
+    if df is None:
+        df = _empty(spark, table)
+    return df if with_stamp else df.select(*stored_columns(table))
+
+
+def _merge_and_publish(spark: SparkSession, warehouse: str, table: str, accepted: DataFrame,
+                       keys: list[str] | None) -> tuple[str, int]:
+    """Upsert accepted rows into the stored table and publish a new version.
+
+    The batch is deduplicated first and written to a staging folder of this
+    run, which cuts the lineage and gives the distinct accepted key count
+    cheaply; the merge then unions two deduplicated inputs.
+    """
+    stored = stored_table(spark, warehouse, table, with_stamp=True)
+    columns = stored.columns
+    batch = accepted.select(*columns)
+    staging_root = f"{warehouse}/_staging/{table}"
+    if keys:
+        staged_path = write_version(latest_per_key(batch, keys, [c for c in columns if c not in keys]),
+                                    staging_root)
+        staged = spark.read.parquet(staged_path)
+        merged = upsert(stored, staged, keys)
+    else:
+        staged_path = write_version(batch, staging_root)
+        staged = spark.read.parquet(staged_path)
+        merged = stored.unionByName(staged)
+    n_staged = staged.count()
+    write_version(merged, f"{warehouse}/{table}")
+    remove_own(spark, staged_path)
+    return staged_path, n_staged
+
+
+def load_warehouse(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Read the six raw feeds, clean, validate, quarantine and upsert them.
+
+    Dimensions load before sales, whose customer and product references are
+    checked against the freshly stored dimensions (a NULL reference passes).
+    Rejected rows go to ``<warehouse>/_quarantine/<table>`` with their reason.
+    Returns one row per stored table: rows_read, rows_rejected, rows_stored
+    (distinct accepted keys of this load).
+    """
+    warehouse = warehouse or default_warehouse(spark, feeds, "load")
+    ensure_tables(spark, warehouse)
+    report = []
+    for table in STORED_TABLES:
+        rows = classify(spark, feeds, table)
+        if table == "sales":
+            rows = _check_references(spark, warehouse, rows)
+        rejected = rows.where(F.col("reason").isNotNull())
+        quarantine_path = write_version(rejected, f"{warehouse}/_quarantine/{table}")
+        keys = list(STORED_KEYS[table])
+        _, n_stored = _merge_and_publish(spark, warehouse, table, rows.where(F.col("reason").isNull()), keys)
+        n_read = read_feed(spark, feeds, FEED_OF[table]).count()
+        n_rejected = spark.read.parquet(quarantine_path).count()
+        report.append((table, n_read, n_rejected, n_stored))
+    return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_rejected bigint, "
+                                         "rows_stored bigint")
+
+
+def _check_references(spark: SparkSession, warehouse: str, rows: DataFrame) -> DataFrame:
+    """Flag sales lines whose customer or product is not among stored keys."""
+    refs = []
+    for name, table, col in (("unknown_customer", "customers", "customer_key"),
+                             ("unknown_product", "products", "product_key")):
+        known = stored_table(spark, warehouse, table).select(col, F.lit(True).alias(f"_{col}_known"))
+        rows = rows.join(known, col, "left")
+        refs.append((name, F.col(col).isNotNull() & F.col(f"_{col}_known").isNull()))
+    reason = F.coalesce(F.col("reason"), first_failure(refs))
+    return rows.withColumn("reason", reason).drop("_customer_key_known", "_product_key_known")
+
+
+# ---------------------------------------------------------------------------
+# Single-table upserts of one feed into a stored table
+
+def default_warehouse(spark: SparkSession, feeds: str, job: str) -> str:
+    """Warehouse folder of one job over ``feeds`` under the session's shared
+    storage (``spark.checkpoint.dir``, else ``spark.sql.warehouse.dir``)."""
+    base = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    digest = hashlib.sha1(feeds.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/tillroll/{digest}/{job}"
+
+
+def upsert_feed(spark: SparkSession, feeds: str, table: str, warehouse: str | None = None,
+                keys: list[str] | None = None) -> DataFrame:
+    """Upsert one feed into its stored table (last row per key wins, NULLs
+    included), skipping only rows that no key can hold, and return the
+    published table. ``keys=[]`` appends every row (a keyless table)."""
+    warehouse = warehouse or default_warehouse(spark, feeds, "upserts")
+    ensure_tables(spark, warehouse, [table])
+    rows = classify(spark, feeds, table)
+    keys = list(STORED_KEYS[table]) if keys is None else keys
+    unusable = _any_null(keys) if keys else F.lit(False)
+    if table == "exchange_rates":
+        # Currency is part of the key verbatim, NULL included; only a date
+        # that no layout reads makes a rate unusable.
+        unusable = F.col("rate_date").isNull()
+    rows = rows.withColumn("_unusable", F.coalesce(unusable, F.lit(False)))
+    write_version(rows.where("_unusable").drop("_unusable"), f"{warehouse}/_quarantine/{table}")
+    _merge_and_publish(spark, warehouse, table, rows.where(~F.col("_unusable")), keys)
+    return stored_table(spark, warehouse, table)
+
+
+def upsert_fx_rates(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Insert or update exchange rates on (date, currency), the last row
+    winning; rows whose date no layout reads are quarantined."""
+    return upsert_feed(spark, feeds, "exchange_rates", warehouse)
+
+
+def upsert_customers(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Insert or update customers on customer_key, the last row winning."""
+    return upsert_feed(spark, feeds, "customers", warehouse)
+
+
+def upsert_products(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Insert or update products on product_key; money text converted, junk NULL."""
+    return upsert_feed(spark, feeds, "products", warehouse)
+
+
+def upsert_stores(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Insert or update stores on store_key, the last row winning."""
+    return upsert_feed(spark, feeds, "stores", warehouse)
+
+
+def upsert_field_docs(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Insert or update the data dictionary on (table_name, field_name)."""
+    return upsert_feed(spark, feeds, "data_dictionary", warehouse)
+
+
+def append_field_docs(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """The keyless dictionary load: every delivered row is appended to a
+    dictionary that starts empty, so repeats accumulate."""
+    warehouse = warehouse or f"{default_warehouse(spark, feeds, 'keyless')}/run={new_version_id()}"
+    return upsert_feed(spark, feeds, "data_dictionary", warehouse, keys=[])
+
+
+def upsert_order_lines(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Apply the order-line feed into the stored sales table, export day by
+    export day.
+
+    The upsert orders rows by their arrival stamp, so applying the daily
+    batches one after another gives the same table as applying them
+    together, and re-applying a batch changes nothing. The whole feed is
+    therefore merged in one shuffle by key; :func:`apply_batches` applies
+    batches separately when they arrive over time.
+    """
+    return upsert_feed(spark, feeds, "sales", warehouse)
+
+
+def apply_batches(spark: SparkSession, batches: DataFrame, table: str, warehouse: str,
+                  batch_column: str) -> DataFrame:
+    """Apply classified rows batch by batch (ascending ``batch_column``),
+    publishing one version per batch. Use for deliveries that arrive over
+    time; each step is one shuffle by key of stored plus batch rows."""
+    keys = list(STORED_KEYS[table])
+    ensure_tables(spark, warehouse, [table])
+    values = [r[0] for r in batches.select(batch_column).distinct().orderBy(batch_column).collect()]
+    for value in values:
+        batch = batches.where(F.col(batch_column) == F.lit(value)).where(~_any_null(keys))
+        _merge_and_publish(spark, warehouse, table, batch, keys)
+    return stored_table(spark, warehouse, table)
+
+
+def _latest_sql(table: str, keys: str, select: str) -> str:
+    return f"SELECT {select} FROM {table} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {R.ARRIVAL_DESC}) = 1"
+
+
+UPSERT_CUSTOMERS_SQL = _latest_sql(
+    "shoppers", "customer_key",
+    "customer_key, gender, name, city, state, state_code, zip_code, country, continent, "
+    + R.mdy("birthday") + " AS birthday")
+UPSERT_PRODUCTS_SQL = _latest_sql(
+    "product_catalog", "product_key",
+    "product_key, product_name, brand, color, " + R.money("unit_cost_usd") + " AS unit_cost_usd, "
+    + R.money("unit_price_usd") + " AS unit_price_usd, subcategory_key, subcategory, category_key, category")
+UPSERT_STORES_SQL = _latest_sql(
+    "outlets", "store_key", "store_key, country, state, square_meters, " + R.mdy("open_date") + " AS open_date")
+UPSERT_FIELD_DOCS_SQL = _latest_sql("field_docs", "table_name, field_name", "table_name, field_name, description")
+APPEND_FIELD_DOCS_SQL = "SELECT table_name, field_name, description FROM field_docs"
+UPSERT_ORDER_LINES_SQL = _latest_sql(
+    "order_lines", "order_number, line_item",
+    "order_number, line_item, " + R.mdy("order_date") + " AS order_date, " + R.mdy("delivery_date")
+    + " AS delivery_date, customer_key, store_key, product_key, quantity, currency_code")
