@@ -43,10 +43,13 @@ def read_order_lines_stream(spark: SparkSession, path: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A one-character class turns the path into a glob, which the file
-    # source accepts for a single file as well as for a folder.
     path = path.rstrip("/")
-    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+    fs, hpath, _ = _fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        # The file source watches folders; a one-character class turns a
+        # single file's path into a glob that it accepts.
+        path = path[:-1] + "[" + path[-1] + "]"
+    return reader.parquet(path)
 
 
 # ---------------------------------------------------------------------------
