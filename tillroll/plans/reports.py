@@ -150,11 +150,11 @@ def store_contribution(spark: SparkSession, root: str) -> DataFrame:
     by_store = per.groupBy("store_key").agg(value_sum("revenue").alias("total_revenue"))
     stores = star.stores(["country", "state"])
     joined = by_store.join(stores, "store_key", "left")
-    # The grand total is a one-row aggregate of the per-store rows, joined
-    # back as a scalar: the only "broadcast" is that single row.
-    total = by_store.agg(F.sum("total_revenue").alias("grand"))
-    share = F.when((F.col("grand") != 0), F.col("total_revenue").cast("double") / F.col("grand").cast("double"))
-    return joined.crossJoin(total).select("store_key", "country", "state", "total_revenue", share.alias("share"))
+    # The grand total is a one-row aggregate of the per-store rows, used as
+    # a scalar subquery: no join against the data.
+    grand = by_store.select(F.sum("total_revenue")).scalar()
+    share = F.when(grand != 0, F.col("total_revenue").cast("double") / grand.cast("double"))
+    return joined.select("store_key", "country", "state", "total_revenue", share.alias("share"))
 
 
 STORE_CONTRIBUTION_SQL = R.CURRENT_TABLES + """
