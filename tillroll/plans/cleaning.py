@@ -17,7 +17,7 @@ from tillroll.functions import (
     parse_date_layouts, parse_mdy,
 )
 from tillroll.functions.dates import DEFAULT_AS_OF
-from tillroll.plans import reference_sql as R
+from tillroll.plans import declarative_sql as R
 from tillroll.plans.star import Star
 from tillroll.sources.feeds import read_feed
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import reference_sql as R
+from tillroll.plans import declarative_sql as R
 from tillroll.plans.star import Star
 from tillroll.plans.warehouse import default_warehouse
 from tillroll.sources.feeds import feed_path

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import age_in_years, month_label
 from tillroll.functions.dates import DEFAULT_AS_OF
 from tillroll.operators.topk import measure_then_label, ranked_top, ranked_top_per_group
-from tillroll.plans import reference_sql as R
+from tillroll.plans import declarative_sql as R
 from tillroll.plans.star import Star, value_sum
 
 

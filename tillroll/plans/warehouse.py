@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money_lenient, parse_date_layouts, parse_mdy
 from tillroll.operators.constraints import first_failure
 from tillroll.operators.current import first_and_last_per_key, latest_per_key, upsert
-from tillroll.plans import reference_sql as R
+from tillroll.plans import declarative_sql as R
 from tillroll.session import shared_dir
 from tillroll.sources.feeds import ARRIVAL_ORDER, read_feed
 from tillroll.sources.tables import (
