@@ -90,3 +90,16 @@ def test_stream_restart_and_replay(spark, data_dir):
     replay = spark.read.parquet(f"{inbox}/part-002.parquet")
     applier(replay, 1)
     assert _rows(S.current_state(spark, f"{state}/lines_by_month", S.MONTHS_STATE)) == before
+
+
+def test_batches_applied_in_order_equal_one_merge(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    rows = warehouse.classify(spark, root, "sales").withColumn("batch", F.year("exported_at"))
+    stepwise = tempfile.mkdtemp(prefix="batches-", dir="/tmp")
+    got = _rows(warehouse.apply_batches(spark, rows, "sales", stepwise, "batch"))
+    once = _rows(warehouse.upsert_order_lines(spark, root, tempfile.mkdtemp(prefix="once-", dir="/tmp")))
+    assert got == once
+    # Re-applying the last batch changes nothing.
+    last = rows.where(F.col("batch") == rows.agg(F.max("batch")).first()[0])
+    again = _rows(warehouse.apply_batches(spark, last, "sales", stepwise, "batch"))
+    assert again == got
