@@ -473,3 +473,14 @@ SELECT strftime(od, '%Y-%m') AS order_month, count(*) AS lines,
        count(*) FILTER (WHERE ed - od > 7) AS late_lines, CAST(max(ed - od) AS INTEGER) AS max_delay_days
 FROM l WHERE od IS NOT NULL GROUP BY 1
 """
+
+
+def top_cities_for_large_inputs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ``k`` customer cities by revenue for very large inputs, as double.
+
+    The exact plan already scales: lines collapse to one row per customer
+    map-side and then to one row per city, so the result meets any
+    approximation bound without a sketch.
+    """
+    top = top_cities(spark, root, k)
+    return top.select("rank", "city", F.col("total_sales").cast("double").alias("total_sales"))
