@@ -19,7 +19,7 @@ moves between months or categories and an exact copy changes nothing.
 from __future__ import annotations
 
 import re
-from functools import reduce
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from tillroll.functions import month_label
 from tillroll.operators.constraints import first_failure
 from tillroll.operators.current import latest_per_key
 from tillroll.plans.star import Star
-from tillroll.plans.warehouse import STORED_SCHEMAS, classify, stored_columns
+from tillroll.plans.warehouse import STORED_SCHEMAS, stored_columns
 from tillroll.sources.feeds import ARRIVAL_ORDER, FEED_COLUMNS
 from tillroll.sources.tables import _fs
 
