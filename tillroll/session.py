@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution (runtime
@@ -50,8 +52,11 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def require_shared_dir(spark: SparkSession) -> str:
+    """The shared folder. Where none is set, a local session gets one of its own; a cluster can't run without it."""
     folder = shared_dir(spark)
-    if not folder:
-        raise ValueError("spark.checkpoint.dir is not set; pass explicit locations "
-                         "or configure a shared checkpoint folder")
-    return folder
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("spark.checkpoint.dir is not set; name a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return shared_dir(spark)
