@@ -53,10 +53,11 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         row = stop
 
 
-def words_of(texts: pa.Array) -> Words:
+def words_of(texts: pa.Array, is_gap: np.ndarray = _IS_SPACE) -> Words:
+    """Find the words of each text; ``is_gap`` says which of the 256 bytes lie between words."""
     data, places = raw_bytes(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~is_gap[data]
     # A text's edge ends a word, as white space does.
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
