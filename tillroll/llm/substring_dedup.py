@@ -200,8 +200,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
               .where("least < most").select("prefix", (F.col("suffixes") > lengthen_above).alias("is_long")))
     picks = (anchors.join(shared, "prefix").groupBy("id", "text_key")
              .agg(F.collect_set(F.struct("start", "run", "prefix", "is_long")).alias("picks")))
-    # Both joins below read one shuffle of the texts.
-    suffixes = (texts.join(picks, ["id", "text_key"]).select("id", "text_key", "text", "picks")
+    # Both joins with texts read the same columns, so that Spark shuffles these only once.
+    suffixes = (texts.join(picks, ["id", "text_key"]).select("id", "text_key", "text", "rest", "picks")
                 .mapInArrow(partial(_suffixes, span=span), SUFFIXES))
     repeats = (suffixes.repartition("prefix").sortWithinPartitions("prefix")
                .mapInArrow(partial(_trees, span=span, size=TREE_WORDS), REPEATS)

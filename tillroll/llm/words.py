@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE, _GRAM_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -84,9 +84,10 @@ def _mixed(code: np.ndarray) -> np.ndarray:
 
 def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
     """A 64-bit code of values[start:end] for each span, equal wherever the values are."""
-    room = 1 << max(len(values), 1 << 16).bit_length()
+    room = 1 << max(len(values), 1 << 16).bit_length()  # few different sizes
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(base, room)[:len(values)], out=total[1:])
+    np.multiply(values, _powers(base, room)[:len(values)], out=total[1:])
+    np.cumsum(total[1:], out=total[1:])
     return _mixed((total[end] - total[start]) * _powers(pow(base, -1, 1 << 64), room)[start])
 
 
