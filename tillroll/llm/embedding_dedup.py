@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import stored
-from tillroll.llm.tiles import linked, tile_pairs
+from tillroll.llm.tiles import linked, tile_pairs, unpacked
 from tillroll.llm.vectors import has_direction, matrix, vector_column
 
 #: Rotated numbers are rounded to 32 bits; this covers what that does to a squared distance.
@@ -55,25 +55,21 @@ def _rotated(batches: Iterator[pa.RecordBatch], blocks: int, cosine: float) -> I
 def _linked(group: pa.Table, blocks: int, cosine: float) -> pa.Table:
     """Of each linked vector: the vectors it is linked to in this pair of tiles, and one that stands for its group."""
     block = group.column("tile_pair")[0].as_py()["a"]["block"]
-    group = group.take(pa.array(np.argsort(~group.column("is_left").to_numpy(), kind="stable")))
-    lefts = int(group.column("is_left").to_numpy().sum())
-    alone = lefts == group.num_rows
-    ids, members = group.column("id").to_numpy(), group.column("members").to_numpy()
-    vectors, rotated = matrix(group.column("vector")), matrix(group.column("rotated"))
+    rows, left, others = unpacked(group)
+    ids, members = rows["id"].to_numpy(), rows["members"].to_numpy()
+    vectors, rotated = matrix(rows["vector"]), matrix(rows["rotated"])
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     norms = np.sqrt((vectors * vectors).sum(axis=1))
     edges, budget = block_budgets(rotated.shape[1], blocks, cosine)
     own = rotated[:, edges[block]:edges[block + 1]]
     squares = (own * own).sum(axis=1)
-    others = np.arange(0 if alone else lefts, len(ids))
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for at in range(0, lefts, 64):
-        rows = np.arange(at, min(at + 64, lefts))
-        apart = squares[rows, None] + squares[others] - 2 * own[rows] @ own[others].T
+    for at in range(0, len(left), 64):
+        some = left[at:at + 64]
+        apart = squares[some, None] + squares[others] - 2 * own[some] @ own[others].T
         a, b = np.nonzero(apart <= budget[block] + ROUNDING)
-        a, b = rows[a], others[b]
-        if alone:
-            a, b = a[a < b], b[a < b]
+        a, b = some[a], others[b]
+        a, b = a[a < b], b[a < b]
         # A pair counts in the first block that finds it.
         within = np.add.reduceat((rotated[a] - rotated[b]) ** 2, edges[:-1], axis=1) <= budget
         mine = within[:, block] & ~within[:, :block].any(axis=1)
@@ -83,8 +79,8 @@ def _linked(group: pa.Table, blocks: int, cosine: float) -> pa.Table:
         np.add.at(links, a, members[b])
         np.add.at(links, b, members[a])
         roots = linked(roots, a, b)
-    some = links > 0
-    return pa.table({"id": ids[some], "links": links[some], "root": ids[roots[some]]})
+    found = links > 0
+    return pa.table({"id": ids[found], "links": links[found], "root": ids[roots[found]]})
 
 
 def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",

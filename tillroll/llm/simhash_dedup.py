@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import stored
-from tillroll.llm.tiles import linked, tile_pairs
+from tillroll.llm.tiles import linked, tile_pairs, unpacked
 from tillroll.llm.words import joined, raw_bytes, slices, words_of
 
 SEED = 42
@@ -100,11 +100,8 @@ def near_boxes(counts: np.ndarray, box: np.ndarray, radius: int) -> list[tuple[i
 
 def _compared(group: pa.Table, radius: int) -> pa.Table:
     """Link fingerprints within the radius; of all links, a forest with the same groups is enough."""
-    is_left = group.column("is_left").to_numpy()
-    bits = group.column("id").to_numpy()
-    bits = np.concatenate([bits[is_left], bits[~is_left]])
-    left = np.arange(is_left.sum())
-    right = left if is_left.all() else np.arange(len(left), len(bits))
+    rows, left, right = unpacked(group)
+    bits = rows["id"].to_numpy()
     roots, values = np.arange(len(bits)), bits.view(np.uint64)
     for at in range(0, len(left), 64):
         near = np.bitwise_count(values[left[at:at + 64], None] ^ values[right]) <= radius
