@@ -197,8 +197,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         partial(_anchors, span=span, prefix=prefix), ANCHORS)
     shared = (anchors.groupBy("prefix").agg(F.min("id").alias("least"), F.max("id").alias("most"),
                                             F.count("*").alias("suffixes"))
-              .where("least < most").select("prefix", (F.col("suffixes") > lengthen_above).alias("is_long")))
-    picks = (anchors.join(shared, "prefix").groupBy("id", "text_key")
+              .where("least < most")
+              .select("prefix", (F.col("prefix") > 0).alias("half"), (F.col("suffixes") > lengthen_above).alias("is_long")))
+    # The second key makes Spark shuffle the counts too; only then can it split a prefix with very many suffixes.
+    picks = (anchors.withColumn("half", F.col("prefix") > 0).join(shared, ["prefix", "half"]).groupBy("id", "text_key")
              .agg(F.collect_set(F.struct("start", "run", "prefix", "is_long")).alias("picks")))
     # Both joins with texts read the same columns, so that Spark shuffles these only once.
     suffixes = (texts.join(picks, ["id", "text_key"]).select("id", "text_key", "text", "rest", "picks")
