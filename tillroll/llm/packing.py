@@ -130,9 +130,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     ranks = docs.sparkSession.createDataFrame(
         [(source, rank) for rank, (source, _) in enumerate(totals)], "source string, rank int")
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begin = (held.withColumn("sent", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-             .join(ranks, held.source.eqNullSafe(ranks.source))
-             .select("part", held.source, "sent", "rank"))
+    # Written, so that Spark knows its size and moves it rather than the tokens, where it is small.
+    begin = stored(held.withColumn("sent", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+                   .join(ranks, held.source.eqNullSafe(ranks.source))
+                   .select("part", held.source, "sent", "rank"), "queue-starts")
     placed = (queued.join(begin, (queued.part == begin.part) & queued.source.eqNullSafe(begin.source))
               .select("id", "rank", (F.col("before") + F.col("sent")).alias("at"), queued.length, "ids"))
     pieces = placed.mapInArrow(
