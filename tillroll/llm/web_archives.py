@@ -209,7 +209,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                         ("payload", pa.binary())])
     ranges = archives.mapInArrow(_ranges, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(partial(_read, schema=schema), RECORDS)
+    # A fixed number of tasks: the ranges' rows are small, but what they name is not.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(partial(_read, schema=schema), RECORDS)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
