@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tillroll.llm.words import Words, gram_codes, joined, slices, word_codes, words_of
 
 ANCHORS = "prefix long, id long, text_key long, start int, run int"
-SUFFIXES = "prefix long, id long, text_key long, start int, passage binary"
+SUFFIXES = "prefix long, id long, text_key long, start int, stop int, passage binary"
 REPEATS = "id long, text_key long, start int, stop int"
 TREE_WORDS = 1_000_000
 
@@ -88,13 +88,26 @@ def _suffixes(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Recor
                 head = np.flatnonzero(np.diff(window[order], prepend=window[order[0]] - 1))
                 least = np.repeat(ids[long][order[head]], np.diff(head, append=len(order)))
                 known[long[order]] = ids[long][order] > least
+            if known.any():  # windows that follow each other go on as one repeat
+                order = np.lexsort((start, row, ~known))
+                chain = np.diff(start[order], prepend=-9) == 1
+                chain &= (np.diff(row[order], prepend=-1) == 0) & known[order]
+                chain[1:] &= known[order][:-1]
+                head = np.flatnonzero(~chain)
+                tail = np.append(head[1:], len(order)) - 1
+                stop = start[order][tail] + length[order][tail]
+                order = order[head]
+                row, ids, start, prefix, known, first, length = (
+                    x[order] for x in (row, ids, start, prefix, known, first, length))
+            else:
+                stop = start + length
             data = words.data.tobytes()
             passages = [None if k else data[a:b] for k, a, b in zip(
                 known, words.start[first].tolist(), words.end[first + length - 1].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.where(known, ids, prefix)), pa.array(ids), part.column("text_key").take(pa.array(row)),
-                pa.array(start.astype(np.int32)), pa.array(passages, pa.binary()),
-            ], names=["prefix", "id", "text_key", "start", "passage"])
+                pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(passages, pa.binary()),
+            ], names=["prefix", "id", "text_key", "start", "stop", "passage"])
 
 
 def deep_nodes(codes: np.ndarray, span: int) -> np.ndarray:
@@ -131,7 +144,7 @@ def _tree_repeats(group: pa.Table, span: int) -> pa.RecordBatch:
     known = np.flatnonzero(group.column("passage").combine_chunks().is_null().to_numpy(zero_copy_only=False))
     at, begin, end = (np.concatenate(x) for x in (
         (at, known), (found[head] + offset, group.column("start").to_numpy()[known]),
-        (found[tail] + offset + span, group.column("start").to_numpy()[known] + span)))
+        (found[tail] + offset + span, group.column("stop").to_numpy()[known])))
     return pa.RecordBatch.from_arrays([
         pa.array(ids[at]), pa.array(group.column("text_key").to_numpy()[at]),
         pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),

@@ -17,7 +17,6 @@ SLICE_BYTES = 2 << 20
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE, _GRAM_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-_POWERS: dict[int, np.ndarray] = {}
 
 
 class Words(NamedTuple):
@@ -69,11 +68,9 @@ def words_of(texts: pa.Array, is_gap: np.ndarray = _IS_SPACE) -> Words:
 
 
 def _powers(base: int, size: int) -> np.ndarray:
-    if len(_POWERS.get(base, ())) < size:
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        _POWERS[base] = np.cumprod(powers)
-    return _POWERS[base]
+    powers = np.full(size, base, np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, out=powers)
 
 
 def _mixed(code: np.ndarray) -> np.ndarray:
@@ -84,11 +81,10 @@ def _mixed(code: np.ndarray) -> np.ndarray:
 
 def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
     """A 64-bit code of values[start:end] for each span, equal wherever the values are."""
-    room = 1 << max(len(values), 1 << 16).bit_length()  # few different sizes
     total = np.zeros(len(values) + 1, np.uint64)
-    np.multiply(values, _powers(base, room)[:len(values)], out=total[1:])
+    np.multiply(values, _powers(base, len(values)), out=total[1:])
     np.cumsum(total[1:], out=total[1:])
-    return _mixed((total[end] - total[start]) * _powers(pow(base, -1, 1 << 64), room)[start])
+    return _mixed((total[end] - total[start]) * _powers(pow(base, -1, 1 << 64), len(values))[start])
 
 
 def word_codes(words: Words) -> np.ndarray:
