@@ -37,11 +37,14 @@ class Ratios(NamedTuple):
 
 
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of all words and of all pairs of words, and each text's first word. Pairs never cross texts."""
-    words = words_of(texts, NOT_LETTERS)
-    codes = word_codes(words._replace(data=LOWER[words.data]))
-    pairs = gram_codes(codes, 2)
-    return codes, pairs, words.first
+    """Codes of all words, of each word with the next one, and each text's first word."""
+    codes, pairs, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+        words = words_of(part.column("text"), NOT_LETTERS)
+        codes.append(word_codes(words._replace(data=LOWER[words.data])))
+        pairs.append(np.resize(gram_codes(codes[-1], 2), len(codes[-1])))  # the last word has no next one
+        counts.append(np.diff(words.first))
+    return np.concatenate(codes), np.concatenate(pairs), np.cumsum(np.concatenate(counts))
 
 
 def _found(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +162,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sample: int = 4_000) -> DataFrame:
+                   sample: int = 2_000) -> DataFrame:
     """Return each document's id and ``score``: the chance that it is toxic.
 
     ``labels`` has the id and ``toxic`` (1, 0 or null for unknown); pass only
