@@ -37,10 +37,8 @@ def spark(scratch):
     session = build_session("local[8]", app_name="tillroll-tests", shuffle_partitions=8, extra={
         "spark.driver.memory": "8g", "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(scratch, "shared"),
     })
-    # Tests set their own shared folder only where the session has none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
