@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tillroll.plans import ingest, reports, warehouse
+from tillroll.plans.star import Star
 from tillroll.streaming import order_lines as S
 
 
@@ -69,7 +70,7 @@ def test_stream_restart_and_replay(spark, data_dir):
     inbox = f"{work}/inbox"
     os.makedirs(inbox)
     state, checkpoint = f"{work}/state", f"{work}/checkpoint"
-    applier = S.SalesStreamApplier(state, months=True, products_root=root)
+    applier = S.SalesStreamApplier(state, months=True, products=True)
     # First two deliveries, then a stop; the other two arrive before the restart.
     for path in staged[:2]:
         os.rename(path, f"{inbox}/{os.path.basename(path)}")
@@ -80,8 +81,9 @@ def test_stream_restart_and_replay(spark, data_dir):
 
     months = S.current_state(spark, f"{state}/lines_by_month", S.MONTHS_STATE)
     assert _rows(months) == _rows(reports.orders_by_month(spark, root))
-    cats = S.current_state(spark, f"{state}/revenue_by_category", S.CATEGORY_STATE)
-    got = {r.category: r.total_revenue for r in cats.collect() if r.n_values > 0}
+    units = S.current_state(spark, f"{state}/units_by_product", S.PRODUCTS_STATE)
+    cats = S.category_revenue(units, Star(spark, root).products(["category", "price"]))
+    got = {r.category: r.total_revenue for r in cats.collect() if r.total_revenue is not None}
     want = {r.category: r.total_revenue for r in reports.revenue_by_category(spark, root).collect()}
     assert got == {k: v for k, v in want.items() if v is not None}
 

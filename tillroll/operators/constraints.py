@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_on_skewed_key
 from tillroll.sources.feeds import COPY_IDENTITY
 
 
@@ -55,7 +56,7 @@ def foreign_key_violations(child: DataFrame, child_id: Sequence[str],
     parts = []
     for name, col, parent, parent_key in references:
         keys = parent.select(F.col(parent_key).alias(col)).distinct()
-        missing = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+        missing = join_on_skewed_key(child.where(F.col(col).isNotNull()), keys, col, "left_anti")
         parts.append(missing.select(*child_id, F.lit(name).alias("violation"),
                                     F.col(col).alias("missing_key")))
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_on_skewed_key
 from tillroll.plans import declarative_sql as R
 from tillroll.plans.star import Star
 from tillroll.plans.warehouse import default_warehouse
@@ -20,14 +21,16 @@ DEFAULT_FEEDS = (("Sales", "order_lines"), ("Customers", "shoppers"), ("Products
 def load_status(spark: SparkSession, root: str, locations: dict[str, str] | None = None) -> DataFrame:
     """Per named feed: 'loaded' with its row count when the table can be read
     completely, else 'failed' with a NULL count; one failure does not stop
-    the others. Counting reads the whole table (Parquet row counts come from
-    the file footers)."""
+    the others. Every value is read: row counts alone would come from the file
+    footers, and miss damaged data."""
     if locations is None:
         locations = {name: feed_path(root, table) for name, table in DEFAULT_FEEDS}
     rows = []
     for name, path in locations.items():
         try:
-            rows.append((name, "loaded", spark.read.parquet(path).count()))
+            table = spark.read.parquet(path)
+            read = table.agg(F.count(F.lit(1)), F.max(F.xxhash64(*table.columns))).first()
+            rows.append((name, "loaded", read[0]))
         except Exception:  # any read failure marks just this feed as failed
             rows.append((name, "failed", None))
     return spark.createDataFrame(rows, "feed_name string, status string, row_count bigint")
@@ -52,8 +55,8 @@ def build_extract(spark: SparkSession, root: str) -> DataFrame:
     customers = star.customers(["gender", "city", "state", "country", "continent"])
     stores = star.stores(["country", "state"]).select(
         "store_key", F.col("country").alias("store_country"), F.col("state").alias("store_state"))
-    wide = (lines.join(customers, "customer_key", "left").join(stores, "store_key", "left")
-            .withColumn("order_year", F.year("order_date")))
+    wide = join_on_skewed_key(join_on_skewed_key(lines, customers, "customer_key", "left"), stores, "store_key", "left")
+    wide = wide.withColumn("order_year", F.year("order_date"))
     return wide.select(*EXTRACT_COLUMNS)
 
 

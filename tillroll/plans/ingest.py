@@ -34,7 +34,8 @@ def landing_records(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_column_types(spark: SparkSession, root: str) -> DataFrame:
     """Inferred type and NULL count of each decoded inbound column."""
-    return infer_types(landing_records(spark, root), list(CUSTOMER_HEADER.values()))
+    headers = {column: header for header, column in CUSTOMER_HEADER.items()}
+    return infer_types(landing_records(spark, root).withColumnsRenamed(headers), list(CUSTOMER_HEADER))
 
 
 def record_rules():
@@ -76,9 +77,10 @@ def ingest_landing_files(spark: SparkSession, root: str, warehouse: str | None =
 
     log = read_current(spark, f"{warehouse}/ingested_files")
     fresh = checked if log is None else checked.join(log.select("file_name"), "file_name", "left_anti")
-    write_version(fresh.where(F.col("reason").isNotNull())
-                  .select("file_name", "record_number", "customer_key", "reason"),
-                  f"{warehouse}/_quarantine/landing_records")
+    quarantine = f"{warehouse}/_quarantine/landing_records"
+    rejected = fresh.where(F.col("reason").isNotNull()).select("file_name", "record_number", "customer_key", "reason")
+    earlier = read_current(spark, quarantine)
+    write_version(rejected if earlier is None else earlier.unionByName(rejected), quarantine)
 
     columns = stored_columns("customers")
     stored = read_current(spark, f"{warehouse}/customers")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_label
+from tillroll.plans import declarative_sql as R
 from tillroll.plans.star import Star, value_sum
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
+#: The account under which guests check out.
+GUEST_KEYS = (1_000_000,)
 
 
 def _score(value: Column, cuts: Column, higher_is_better: bool = True) -> Column:
@@ -19,9 +22,12 @@ def _score(value: Column, cuts: Column, higher_is_better: bool = True) -> Column
     return (F.lit(1) + above) if higher_is_better else (F.lit(5) - above)
 
 
-def customer_segments(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+def customer_segments(spark: SparkSession, root: str, as_of: _dt.date | None = None,
+                      guest_keys: tuple[int, ...] = GUEST_KEYS) -> DataFrame:
     """Recency, frequency and spend segments of buying customers.
 
+    Accounts that many people share (``guest_keys``) are no customer and left out.
+
     Per known customer with current lines: days since the last order (as of
     ``as_of``, default the day after the latest order), distinct orders and
     revenue. Each measure is scored 1-5 against quintile cut points taken
@@ -34,7 +40,7 @@ def customer_segments(spark: SparkSession, root: str, as_of: _dt.date | None = N
     star = Star(spark, root)
     lines = star.priced_lines(["customer_key", "order_date"])
     known = star.customers([]).select("customer_key")
-    per = (lines.where(F.col("customer_key").isNotNull())
+    per = (lines.where(F.col("customer_key").isNotNull() & ~F.col("customer_key").isin(*guest_keys))
            .groupBy("customer_key").agg(
                F.max("order_date").alias("last_order"),
                F.count_distinct("order_number").alias("orders"),
@@ -65,46 +71,133 @@ def customer_segments(spark: SparkSession, root: str, as_of: _dt.date | None = N
     return scored.withColumn("segment", segment)
 
 
-def monthly_units_forecast(spark: SparkSession, root: str, horizon: int = 3, history: int = 24) -> DataFrame:
-    """Units per category for the next ``horizon`` months.
+def monthly_units_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Units per category for the next ``horizon`` months, from every month on record.
 
-    Per category the monthly units over the last ``history`` months (months
-    without sales count as 0) are fitted with a least-squares trend, which is
-    combined with the category's average share of each calendar month to
-    keep seasonality. Forecasts are never negative.
+    Months without sales count as 0. A calendar month's factor is its mean
+    ratio of units to a least-squares trend, so the trend counts only once: a
+    steady rise goes on, and a season repeats. Forecasts are never negative.
 
     Output: category, month ('yyyy-MM'), months_ahead, forecast_units, trend_units.
     """
     star = Star(spark, root)
     lines = star.lines(["product_key", "quantity", "order_date"]).where(F.col("order_date").isNotNull())
-    products = star.products(["category"])
-    monthly = (lines.join(products, "product_key")
-               .groupBy("category", F.trunc("order_date", "month").alias("m"))
-               .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
-    last = monthly.select(F.max("m")).scalar()
-    first = F.add_months(last, -(history - 1))
-    # Fill empty months by exploding each category's month range (a
-    # generator per category row, no join against a calendar).
-    cats = monthly.select("category").distinct()
-    calendar = cats.select("category", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m"))
+    sold = (lines.groupBy("product_key", F.trunc("order_date", "month").alias("m"))
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
+    monthly = (sold.join(star.products(["category"]), "product_key")
+               .groupBy("category", "m").agg(F.sum("units").alias("units")))
+    return forecast_months(monthly, horizon)
+
+
+def forecast_months(monthly: DataFrame, horizon: int) -> DataFrame:
+    """Forecast from one row per ``category`` and first day of month ``m`` with its ``units``."""
+    span = monthly.select(F.struct(F.min("m").alias("first"), F.max("m").alias("last"))).scalar()
+    first, last = span["first"], span["last"]
+    calendar = monthly.select("category").distinct().select(
+        "category", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m"))
     hist = (calendar.join(monthly, ["category", "m"], "left")
-            .select("category", "m", F.coalesce("units", F.lit(0)).cast("double").alias("units"),
+            .select("category", F.month("m").alias("moy"), F.coalesce("units", F.lit(0)).cast("double").alias("units"),
                     F.months_between("m", first).cast("int").alias("t")))
+    # A single month has no slope; it goes on as it is.
     fit = hist.groupBy("category").agg(
-        F.regr_slope("units", "t").alias("slope"), F.regr_intercept("units", "t").alias("intercept"),
-        F.avg("units").alias("mean_units"))
-    season = (hist.groupBy("category", F.month("m").alias("moy")).agg(F.avg("units").alias("moy_units"))
-              .join(fit.select("category", "mean_units"), "category")
-              .select("category", "moy", F.when(F.col("mean_units") > 0, F.col("moy_units") / F.col("mean_units"))
-                      .otherwise(F.lit(1.0)).alias("factor")))
-    ahead = fit.select("category", "slope", "intercept",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
-    future = ahead.select(
-        "category", "months_ahead", F.add_months(last, F.col("months_ahead")).alias("m"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.lit(history - 1) + F.col("months_ahead")))
-        .alias("trend_units"))
-    out = (future.withColumn("moy", F.month("m")).join(season, ["category", "moy"], "left")
-           .select("category", month_label("m").alias("month"), "months_ahead",
-                   F.round(F.col("trend_units") * F.coalesce("factor", F.lit(1.0)), 2).alias("forecast_units"),
-                   F.round("trend_units", 2).alias("trend_units")))
-    return out
+        F.coalesce(F.regr_slope("units", "t"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("units", "t"), F.avg("units")).alias("intercept"), F.max("t").alias("end"))
+    trend = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("t"))
+    season = (hist.join(fit, "category").groupBy("category", "moy")
+              .agg(F.try_divide(F.sum("units"), F.sum(trend)).alias("factor")))
+    future = (fit.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+              .withColumn("t", F.col("end") + F.col("months_ahead"))
+              .select("category", "months_ahead", F.add_months(last, F.col("months_ahead")).alias("m"),
+                      trend.alias("trend_units"))
+              .withColumn("moy", F.month("m")))
+    return future.join(season, ["category", "moy"], "left").select(
+        "category", month_label("m").alias("month"), "months_ahead",
+        F.round(F.col("trend_units") * F.coalesce("factor", F.lit(1.0)), 2).alias("forecast_units"),
+        F.round("trend_units", 2).alias("trend_units"))
+
+
+def product_abc_classes(spark: SparkSession, root: str, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Revenue and profit of every catalog product, and its class.
+
+    Products in order of revenue are class A until they make ``a_share`` of the
+    total, then B until ``b_share``, then C; products without revenue are C.
+    """
+    star = Star(spark, root)
+    sold = star.lines(["product_key", "quantity"]).groupBy("product_key").agg(F.sum("quantity").alias("units"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    products = star.products(["product_name", "price", "cost"]).join(sold, "product_key", "left").select(
+        "product_key", "product_name", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce((F.col("units") * F.col("price")).cast("decimal(38,2)"), zero).alias("revenue"),
+        F.coalesce((F.col("units") * (F.col("price") - F.col("cost"))).cast("decimal(38,2)"), zero).alias("profit"))
+    # The catalog is short beside the lines, which are summed up by now.
+    order = Window.orderBy(F.desc("revenue"), "product_key")
+    before = F.coalesce(F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, -1)), zero)
+    total, sells = F.sum("revenue").over(Window.partitionBy()), F.col("revenue") > 0
+    ranked = (products.withColumn("revenue_rank", F.row_number().over(order).cast("bigint"))
+              .withColumn("before", before).withColumn("total", total))
+    return ranked.select(
+        "product_key", "product_name", "units", "revenue", "profit", "revenue_rank",
+        F.when(sells & (F.col("before") < F.col("total") * F.lit(a_share).cast("decimal(4,3)")), "A")
+        .when(sells & (F.col("before") < F.col("total") * F.lit(b_share).cast("decimal(4,3)")), "B")
+        .otherwise("C").alias("abc_class"))
+
+
+PRODUCT_ABC_CLASSES_SQL = R.CURRENT_TABLES + f"""
+, sold AS (
+  SELECT p.product_key, p.product_name, CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units,
+         CAST(coalesce(sum(l.quantity * p.price), 0) AS DECIMAL(38,2)) AS revenue,
+         CAST(coalesce(sum(l.quantity * (p.price - {R.money('p.unit_cost_usd')})), 0) AS DECIMAL(38,2)) AS profit
+  FROM cur_products p LEFT JOIN cur_lines l ON l.product_key = p.product_key GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, product_key) AS revenue_rank, sum(revenue) OVER () AS total,
+         sum(revenue) OVER (ORDER BY revenue DESC, product_key) - revenue AS earlier FROM sold)
+SELECT product_key, product_name, units, revenue, profit, revenue_rank,
+       CASE WHEN revenue > 0 AND earlier < 0.8 * total THEN 'A'
+            WHEN revenue > 0 AND earlier < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+
+
+def customer_retention(spark: SparkSession, root: str, guest_keys: tuple[int, ...] = GUEST_KEYS) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months, and for how much.
+
+    Months without buyers are listed too. Accounts that many people share are
+    left out.
+    """
+    lines = Star(spark, root).priced_lines(["customer_key", "order_date"], how="left").where(
+        F.col("order_date").isNotNull() & F.col("customer_key").isNotNull() & ~F.col("customer_key").isin(*guest_keys))
+    monthly = (lines.groupBy("customer_key", F.trunc("order_date", "month").alias("m"))
+               .agg(value_sum("value").alias("revenue")))
+    first = F.min("m").over(Window.partitionBy("customer_key"))
+    active = (monthly.withColumn("cohort", first).groupBy("cohort", "m")
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+    last = monthly.select(F.max("m")).scalar()
+    months = active.where("m = cohort").select(
+        "cohort", F.col("active_customers").alias("cohort_size"),
+        F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("m"))
+    buyers = F.coalesce("active_customers", F.lit(0))
+    return months.join(active, ["cohort", "m"], "left").select(
+        month_label("cohort").alias("cohort_month"), F.months_between("m", "cohort").cast("int").alias("months_since"),
+        "cohort_size", buyers.alias("active_customers"),
+        F.coalesce("revenue", F.lit(0).cast("decimal(38,2)")).alias("revenue"),
+        (buyers / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_RETENTION_SQL = R.CURRENT_TABLES + f"""
+, bought AS (
+  SELECT l.customer_key, date_trunc('month', {R.mdy('l.order_date')}) AS m, sum(l.quantity * p.price) AS revenue
+  FROM cur_lines l LEFT JOIN cur_products p ON l.product_key = p.product_key
+  WHERE l.customer_key <> 1000000 AND {R.mdy('l.order_date')} IS NOT NULL GROUP BY ALL),
+cohorts AS (SELECT customer_key, min(m) AS cohort FROM bought GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY ALL),
+months AS (
+  SELECT cohort, cohort_size, unnest(range(0, 1 + date_diff('month', cohort, (SELECT max(m) FROM bought)))) AS since
+  FROM sizes),
+active AS (
+  SELECT cohort, date_diff('month', cohort, m) AS since, count(*) AS customers, sum(revenue) AS revenue
+  FROM bought JOIN cohorts USING (customer_key) GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(since AS INTEGER) AS months_since, cohort_size,
+       coalesce(customers, 0) AS active_customers, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue,
+       coalesce(customers, 0) / cohort_size AS retention
+FROM months LEFT JOIN active USING (cohort, since)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money_lenient, parse_mdy
 from tillroll.operators.current import latest_per_key
+from tillroll.operators.joins import join_on_skewed_key
 from tillroll.sources.feeds import FEED_KEYS, read_feed
 
 # Columns derived on the fly from raw text, and the raw column each needs.
@@ -24,7 +25,7 @@ _DERIVED = {
     "order_lines": {"order_date": ("order_date", parse_mdy),
                     "delivery_date": ("delivery_date", parse_mdy)},
     "shoppers": {"birthday": ("birthday", parse_mdy)},
-    "product_catalog": {"price": ("unit_price_usd", money_lenient)},
+    "product_catalog": {"price": ("unit_price_usd", money_lenient), "cost": ("unit_cost_usd", money_lenient)},
     "outlets": {"open_date": ("open_date", parse_mdy)},
 }
 
@@ -81,7 +82,7 @@ class Star:
         prod_cols = list(dict.fromkeys(["price", *product_columns]))
         lines = self.lines([c for c in line_cols if c not in ("order_number", "line_item")])
         products = self.products(prod_cols)
-        joined = lines.join(products, "product_key", how)
+        joined = join_on_skewed_key(lines, products, "product_key", how)
         return joined.withColumn("value", F.col("quantity") * F.col("price"))
 
 

@@ -22,10 +22,10 @@ from tillroll.functions import money_lenient, parse_date_layouts, parse_mdy
 from tillroll.operators.constraints import first_failure
 from tillroll.operators.current import first_and_last_per_key, latest_per_key, upsert
 from tillroll.plans import declarative_sql as R
-from tillroll.session import shared_dir
+from tillroll.session import require_shared_dir
 from tillroll.sources.feeds import ARRIVAL_ORDER, read_feed
 from tillroll.sources.tables import (
-    current_version_path, new_version_id, read_current, remove_own, write_version,
+    current_version_path, file_marks, new_version_id, read_current, remove_own, write_version,
 )
 
 MONEY_COLUMNS = ("unit_cost_usd", "unit_price_usd")
@@ -257,10 +257,14 @@ def _check_references(spark: SparkSession, warehouse: str, rows: DataFrame) -> D
 # Single-table upserts of one feed into a stored table
 
 def default_warehouse(spark: SparkSession, feeds: str, job: str) -> str:
-    """Warehouse folder of one job over ``feeds`` under the session's shared
-    storage (``spark.checkpoint.dir``, else ``spark.sql.warehouse.dir``)."""
-    base = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    digest = hashlib.sha1(feeds.rstrip("/").encode()).hexdigest()[:12]
+    """Warehouse folder of one job over ``feeds`` in the session's shared folder.
+
+    Its name follows from the feed files' paths, lengths and times, so feeds
+    that are replaced at the same path start with empty tables.
+    """
+    base = require_shared_dir(spark)
+    seen = [feeds.rstrip("/"), *file_marks(spark, feeds)]
+    digest = hashlib.sha1("\n".join(seen).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/tillroll/{digest}/{job}"
 
 

@@ -21,6 +21,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def file_marks(spark: SparkSession, folder: str) -> list[str]:
+    """Path, length and modification time of each file in a folder and in its folders."""
+    fs, hpath, _ = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    files, out = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        out.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(out)
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):

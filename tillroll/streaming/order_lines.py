@@ -1,7 +1,7 @@
 """Order lines as a stream: keep the stored sales table and its totals current.
 
 Each micro-batch is applied by ``foreachBatch`` to versioned state tables
-(the current sales rows, per-month line counts, per-category revenue, a
+(the current sales rows, per-month line counts, units per product, a
 quarantine). Every version is named by the batch's epoch and only counts
 once committed, so:
 
@@ -90,7 +90,7 @@ def current_state(spark: SparkSession, table_dir: str, schema: str) -> DataFrame
 
 SALES_STATE = STORED_SCHEMAS["sales"] + ", exported_at timestamp, src_file string, src_row bigint"
 MONTHS_STATE = "order_month string, order_count bigint"
-CATEGORY_STATE = "category string, total_revenue decimal(38,2), n_values bigint, n_lines bigint"
+PRODUCTS_STATE = "product_key bigint, units bigint, n_values bigint, n_lines bigint"
 QUARANTINE_SCHEMA = "src_file string, src_row bigint, order_number bigint, line_item int, reason string"
 
 
@@ -112,16 +112,16 @@ class SalesStreamApplier:
 
     ``quarantine``: divert rows failing validation (NULL key part, currency
     code over 3 characters) to ``state_dir/quarantine`` instead of applying
-    them. ``products_root``: feed folder of the catalog whose current prices
-    value the lines for the per-category revenue.
+    them. ``products``: keep the units of each product, which are valued at
+    current prices when read, so that a price correction reaches old lines too.
     """
 
     def __init__(self, state_dir: str, quarantine: bool = False, months: bool = False,
-                 products_root: str | None = None):
+                 products: bool = False):
         self.state_dir = state_dir.rstrip("/")
         self.quarantine = quarantine
         self.months = months
-        self.products_root = products_root
+        self.products = products
 
     def _dir(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -148,8 +148,8 @@ class SalesStreamApplier:
         changed_new = affected.join(replaced, [*KEYS, *STAMP], "left_anti")
         if self.months and not _committed(spark, self._dir("lines_by_month"), epoch):
             self._apply_months(spark, epoch, changed_old, changed_new)
-        if self.products_root and not _committed(spark, self._dir("revenue_by_category"), epoch):
-            self._apply_categories(spark, epoch, changed_old, changed_new)
+        if self.products and not _committed(spark, self._dir("units_by_product"), epoch):
+            self._apply_products(spark, epoch, changed_old, changed_new)
         if not _committed(spark, self._dir("sales"), epoch):
             kept = before.join(incoming.select(*KEYS), KEYS, "left_anti")
             _write_epoch(kept.unionByName(affected), self._dir("sales"), epoch)
@@ -163,24 +163,24 @@ class SalesStreamApplier:
                   .where(F.col("order_count") != 0))
         _write_epoch(merged, self._dir("lines_by_month"), epoch)
 
-    def _apply_categories(self, spark, epoch, old: DataFrame, new: DataFrame) -> None:
-        products = Star(spark, self.products_root).products(["category", "price"])
+    def _apply_products(self, spark, epoch, old: DataFrame, new: DataFrame) -> None:
+        def counted(lines: DataFrame, sign: int) -> DataFrame:
+            return lines.where(F.col("product_key").isNotNull()).groupBy("product_key").agg(
+                (F.coalesce(F.sum("quantity"), F.lit(0)) * sign).alias("units"),
+                (F.count("quantity") * sign).alias("n_values"), (F.count(F.lit(1)) * sign).alias("n_lines"))
 
-        def valued(lines: DataFrame, sign: int) -> DataFrame:
-            v = lines.join(products, "product_key").withColumn("value", F.col("quantity") * F.col("price"))
-            return v.select("category", (F.lit(sign) * F.col("value")).alias("value"),
-                            F.when(F.col("value").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("n_values"),
-                            F.lit(sign).alias("n_lines"))
+        state = _state_before(spark, self._dir("units_by_product"), epoch, PRODUCTS_STATE)
+        merged = (state.unionByName(counted(old, -1)).unionByName(counted(new, 1)).groupBy("product_key")
+                  .agg(*(F.sum(c).cast("bigint").alias(c) for c in ("units", "n_values", "n_lines")))
+                  .where(F.col("n_lines") != 0))
+        _write_epoch(merged, self._dir("units_by_product"), epoch)
 
-        delta = valued(old, -1).unionByName(valued(new, 1))
-        state = _state_before(spark, self._dir("revenue_by_category"), epoch, CATEGORY_STATE)
-        state = state.select("category", F.col("total_revenue").alias("value"), "n_values", "n_lines")
-        merged = (state.unionByName(delta).groupBy("category").agg(
-            F.sum("value").cast("decimal(38,2)").alias("total_revenue"),
-            F.sum("n_values").cast("bigint").alias("n_values"),
-            F.sum("n_lines").cast("bigint").alias("n_lines"))
-            .where(F.col("n_lines") != 0))
-        _write_epoch(merged, self._dir("revenue_by_category"), epoch)
+
+def category_revenue(units: DataFrame, products: DataFrame) -> DataFrame:
+    """Value the units of each product at its current price, and add them up by category."""
+    value = F.when(F.col("n_values") > 0, F.col("units") * F.col("price"))
+    return (units.join(products, "product_key").groupBy("category")
+            .agg(F.sum(value).cast("decimal(38,2)").alias("total_revenue")))
 
 
 def run_sales_stream(spark: SparkSession, feed_path: str, state_dir: str, checkpoint: str,
@@ -224,10 +224,9 @@ def stream_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per product category, maintained while lines stream in."""
-    state = _run(spark, root, "revenue_by_category", {"products_root": root})
-    out = current_state(spark, f"{state}/revenue_by_category", CATEGORY_STATE)
-    return out.select("category", F.when(F.col("n_values") > 0, F.col("total_revenue"))
-                      .cast("decimal(38,2)").alias("total_revenue"))
+    state = _run(spark, root, "revenue_by_category", {"products": True})
+    units = current_state(spark, f"{state}/units_by_product", PRODUCTS_STATE)
+    return category_revenue(units, Star(spark, root).products(["category", "price"]))
 
 
 def stream_quarantine_lines(spark: SparkSession, root: str) -> DataFrame:
