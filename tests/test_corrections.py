@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import profiling
 from tillroll.operators.joins import join_on_skewed_key
-from tillroll.plans import explore, extract, ingest, marketing, warehouse
+from tillroll.plans import explore, extract, ingest, marketing, reports, stored_reports, warehouse
+from tillroll.sources.feeds import FEED_COLUMNS
 from tillroll.streaming.order_lines import category_revenue
 
 
@@ -140,3 +141,40 @@ def test_a_hot_key_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def write_feeds(spark, folder, **feeds):
+    """Small made-up feeds; each row gets its place in one export file."""
+    for name, columns in FEED_COLUMNS.items():
+        rows = [(*r, dt.datetime(2024, 1, 1, 0, 0, i), "f", i) for i, r in enumerate(feeds.get(name, []))]
+        spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in columns)).coalesce(1).write.parquet(
+            f"{folder}/{name}.parquet")
+
+
+def test_reports_of_feeds_and_of_stored_tables(spark, tmp_path):
+    feeds, store = str(tmp_path / "feeds"), str(tmp_path / "store")
+    person = lambda key, gender, city, born: (key, gender, "N", city, None, None, None, "Norway", "Europe", born)
+    item = lambda key, name, price, kind: (key, name, "B", "red", "$1.00 ", price, 1, "S", 1, kind)
+    line = lambda order, n, day, who, what, units, money="USD": (order, n, day, None, who, 0, what, units, money)
+    write_feeds(
+        spark, feeds,
+        shoppers=[person(1, "Female", "Oslo", "1/1/2000"), person(2, "Male", None, None)],
+        product_catalog=[item(1, "tv", "$9.00 ", "video"), item(1, "tv", "$10.00 ", "video"), item(2, "pc", "5", None),
+                         item(3, "tv", "$20.00", "video")],
+        order_lines=[line(1, 1, "1/5/2023", 1, 1, 2), line(1, 2, "1/5/2023", 1, 2, 1), line(1, 1, "1/5/2023", 1, 1, 3),
+                     line(2, 1, "2/1/2023", 2, 3, 1), line(2, 1, "2/1/2023", 2, 3, 7, "DOLLARS"), line(3, 1, "x", 1, 2, None)])
+    # The feeds' last row counts; the store keeps the last row that it accepted.
+    assert {r.category: r.total_revenue for r in reports.revenue_by_category(spark, feeds).collect()} == {
+        "video": 170, None: 5}
+    warehouse.load_warehouse(spark, feeds, store)
+    got = {}
+    for r in stored_reports.stored_reports(spark, store).collect():
+        got.setdefault(r.report, {})[r.label] = float(r.value)
+        assert (r.average_value is not None) == (r.report == "rpt_revenue_by_gender")
+    assert set(got) == set(stored_reports.STANDARD_REPORTS)
+    assert got["rpt_revenue_by_category"] == {"video": 50, None: 5}
+    assert got["rpt_top_products"] == {"tv": 4, "pc": 1}
+    assert got["rpt_revenue_by_gender"] == {"Female": 35, "Male": 20}
+    assert got["rpt_top_cities"] == {"Oslo": 35, None: 20}
+    assert got["rpt_orders_by_month"] == {"2023-01": 2, "2023-02": 1, None: 1}
+    assert got["rpt_total_customers"] == {None: 2} and got["rpt_customers_by_age"] == {"25": 1, None: 1}

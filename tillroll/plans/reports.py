@@ -68,9 +68,9 @@ def _with_customers(per_customer: DataFrame, star: Star, columns: list[str]) ->
 # ---------------------------------------------------------------------------
 # Product reports
 
-def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, root: str | Star) -> DataFrame:
     """Total revenue per product category, largest first."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = product_revenue(star, ("category",))
     out = per.groupBy("category").agg(value_sum("revenue").alias("total_revenue"))
     return out.orderBy(*measure_then_label("total_revenue", "category"))
@@ -83,9 +83,9 @@ ORDER BY total_revenue DESC NULLS LAST, category ASC NULLS FIRST
 """
 
 
-def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, root: str | Star, k: int = 10) -> DataFrame:
     """Top ``k`` product names by units sold (products sharing a name merge)."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = product_revenue(star, ("product_name",))
     out = per.groupBy("product_name").agg(F.sum("units").cast("bigint").alias("total_quantity_sold"))
     return ranked_top(out, measure_then_label("total_quantity_sold", "product_name"), k)
@@ -99,9 +99,9 @@ ORDER BY rank LIMIT 10
 """
 
 
-def least_popular_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def least_popular_products(spark: SparkSession, root: str | Star, k: int = 10) -> DataFrame:
     """Bottom ``k`` product names by units; never-sold products count as 0."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = units_per_product(star)
     products = star.products(["product_name"])
     joined = products.join(per, "product_key", "left")
@@ -121,9 +121,9 @@ ORDER BY rank LIMIT 10
 """
 
 
-def avg_quantity_by_product(spark: SparkSession, root: str) -> DataFrame:
+def avg_quantity_by_product(spark: SparkSession, root: str | Star) -> DataFrame:
     """Mean units per order line for each product name, largest first."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = product_revenue(star, ("product_name",))
     out = per.groupBy("product_name").agg(F.sum("units").alias("s"), F.sum("n_qty").alias("n"))
     # Same arithmetic as Spark's decimal average: a 38-digit quotient, then
@@ -143,9 +143,9 @@ FROM g ORDER BY average_quantity_sold DESC NULLS LAST, product_name ASC NULLS FI
 """
 
 
-def store_contribution(spark: SparkSession, root: str) -> DataFrame:
+def store_contribution(spark: SparkSession, root: str | Star) -> DataFrame:
     """Each store's revenue and share of the total; unknown stores are kept."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = product_revenue(star, extra=("store_key",))
     by_store = per.groupBy("store_key").agg(value_sum("revenue").alias("total_revenue"))
     stores = star.stores(["country", "state"])
@@ -166,9 +166,9 @@ CROSS JOIN (SELECT sum(total_revenue) AS grand FROM s) t
 """
 
 
-def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_category_month(spark: SparkSession, root: str | Star) -> DataFrame:
     """Revenue and line count per product category and order month."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = product_revenue(star, ("category",), extra=("order_date",))
     per = per.withColumn("order_month", month_label("order_date"))
     return per.groupBy("order_month", "category").agg(
@@ -182,9 +182,9 @@ FROM priced GROUP BY 1, 2
 """
 
 
-def store_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+def store_revenue_by_month(spark: SparkSession, root: str | Star) -> DataFrame:
     """Revenue and lines per store and order month."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = product_revenue(star, extra=("store_key", "order_date"))
     per = per.withColumn("order_month", month_label("order_date"))
     return per.groupBy("store_key", "order_month").agg(
@@ -202,12 +202,12 @@ FROM priced GROUP BY 1, 2
 # Customer reports
 
 def _revenue_by_customer_attribute(spark, root, attribute: str, measure: str) -> DataFrame:
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = _with_customers(customer_revenue(star), star, [attribute])
     return per.groupBy(attribute).agg(value_sum("revenue").alias(measure))
 
 
-def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_country(spark: SparkSession, root: str | Star) -> DataFrame:
     """Total revenue per customer country, largest first."""
     out = _revenue_by_customer_attribute(spark, root, "country", "total_revenue")
     return out.orderBy(*measure_then_label("total_revenue", "country"))
@@ -220,7 +220,7 @@ GROUP BY c.country ORDER BY total_revenue DESC NULLS LAST, c.country ASC NULLS F
 """
 
 
-def top_cities(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_cities(spark: SparkSession, root: str | Star, k: int = 10) -> DataFrame:
     """Top ``k`` customer city names by revenue (same name in other states merges)."""
     out = _revenue_by_customer_attribute(spark, root, "city", "total_sales")
     return ranked_top(out, measure_then_label("total_sales", "city"), k)
@@ -235,9 +235,9 @@ ORDER BY rank LIMIT 10
 """
 
 
-def revenue_by_gender(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_gender(spark: SparkSession, root: str | Star) -> DataFrame:
     """Total revenue and mean line value per gender value (verbatim)."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = _with_customers(customer_revenue(star), star, ["gender"])
     out = per.groupBy("gender").agg(value_sum("revenue").alias("total_revenue"),
                                     F.sum("n_values").alias("n"))
@@ -258,7 +258,7 @@ FROM g
 
 
 def _top_products_for_gender(spark, root, gender: str, k: int) -> DataFrame:
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = customer_revenue(star, ("product_name",))
     customers = star.customers(["gender"]).where(F.col("gender") == F.lit(gender))
     joined = per.join(customers, "customer_key", "left_semi")
@@ -268,12 +268,12 @@ def _top_products_for_gender(spark, root, gender: str, k: int) -> DataFrame:
                       measure_then_label("total_quantity", "product_name"), k)
 
 
-def top_products_female(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_products_female(spark: SparkSession, root: str | Star, k: int = 5) -> DataFrame:
     """Top ``k`` product names by units bought by customers whose gender is 'Female'."""
     return _top_products_for_gender(spark, root, "Female", k)
 
 
-def top_products_male(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_products_male(spark: SparkSession, root: str | Star, k: int = 5) -> DataFrame:
     """Top ``k`` product names by units bought by customers whose gender is 'Male'."""
     return _top_products_for_gender(spark, root, "Male", k)
 
@@ -293,14 +293,14 @@ TOP_PRODUCTS_FEMALE_SQL = _top_products_for_gender_sql("Female")
 TOP_PRODUCTS_MALE_SQL = _top_products_for_gender_sql("Male")
 
 
-def sales_by_geography(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_geography(spark: SparkSession, root: str | Star) -> DataFrame:
     """Revenue and buying customers by country, state and city with subtotals.
 
     After the per-customer pre-aggregation each customer is one row with one
     location, so ``buyers`` is a plain count, additive across the rollup; no
     distinct-count expansion is needed.
     """
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = _with_customers(customer_revenue(star), star, ["country", "state", "city"])
     out = per.rollup("country", "state", "city").agg(
         value_sum("revenue").alias("total_revenue"),
@@ -321,9 +321,9 @@ FROM j GROUP BY ROLLUP (country, state, city)
 """
 
 
-def top_cities_per_country(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def top_cities_per_country(spark: SparkSession, root: str | Star, k: int = 3) -> DataFrame:
     """The ``k`` cities with the highest revenue within each customer country."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = _with_customers(customer_revenue(star), star, ["country", "city"])
     by_city = per.groupBy("country", "city").agg(value_sum("revenue").alias("total_revenue"))
     top = ranked_top_per_group(by_city, ["country"], measure_then_label("total_revenue", "city"), k)
@@ -339,9 +339,9 @@ SELECT country, rank, city, total_revenue FROM (
 """
 
 
-def revenue_by_age_band(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def revenue_by_age_band(spark: SparkSession, root: str | Star, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, units and buying customers per ten-year age band."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     per = _with_customers(customer_revenue(star), star, ["birthday"])
     band = (F.floor(age_in_years("birthday", as_of) / 10) * 10).cast("int")
     per = per.withColumn("age_band", band)
@@ -361,9 +361,9 @@ FROM j GROUP BY age_band
 """
 
 
-def customers_by_age(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+def customers_by_age(spark: SparkSession, root: str | Star, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Number of current customers per whole 365-day year of age, youngest first."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     ages = star.customers(["birthday"]).select(age_in_years("birthday", as_of).alias("age"))
     out = ages.groupBy("age").agg(F.count(F.lit(1)).alias("customer_count"))
     return out.orderBy(F.asc_nulls_first("age"))
@@ -375,18 +375,18 @@ FROM cur_customers GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
-def total_customers(spark: SparkSession, root: str) -> DataFrame:
+def total_customers(spark: SparkSession, root: str | Star) -> DataFrame:
     """Exact number of distinct customer keys on file."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     return star.current("shoppers", []).agg(F.count(F.lit(1)).alias("total_customers"))
 
 
 TOTAL_CUSTOMERS_SQL = "SELECT count(DISTINCT customer_key) AS total_customers FROM shoppers"
 
 
-def customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+def customer_purchase_summary(spark: SparkSession, root: str | Star) -> DataFrame:
     """Per customer on current lines: lines, orders, units, revenue, first and last order."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     priced = star.priced_lines(["customer_key", "order_date"], how="left")
     return (priced.where(F.col("customer_key").isNotNull())
             .groupBy("customer_key").agg(
@@ -410,9 +410,9 @@ WHERE l.customer_key IS NOT NULL GROUP BY l.customer_key
 # ---------------------------------------------------------------------------
 # Line-level reports
 
-def orders_by_month(spark: SparkSession, root: str) -> DataFrame:
+def orders_by_month(spark: SparkSession, root: str | Star) -> DataFrame:
     """Current order lines per order month (no gap filling), in month order."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     months = star.lines(["order_date"]).select(month_label("order_date").alias("order_month"))
     out = months.groupBy("order_month").agg(F.count(F.lit(1)).alias("order_count"))
     return out.orderBy(F.asc_nulls_first("order_month"))
@@ -424,11 +424,11 @@ FROM cur_lines GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
-def revenue_in_order_currency(spark: SparkSession, root: str) -> DataFrame:
+def revenue_in_order_currency(spark: SparkSession, root: str | Star) -> DataFrame:
     """Revenue per order currency, in US dollars and converted at each line's
     order-date rate (rates keyed by date and currency, last row winning)."""
     from tillroll.plans.warehouse import clean_fx_rates
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     priced = star.priced_lines(["order_date", "currency_code"])
     rates = clean_fx_rates(spark, root).select(
         F.col("rate_date").alias("order_date"), F.col("currency").alias("currency_code"), "exchange")
@@ -454,10 +454,10 @@ FROM j GROUP BY currency_code
 """
 
 
-def late_arrivals_by_month(spark: SparkSession, root: str, late_after: int = 7) -> DataFrame:
+def late_arrivals_by_month(spark: SparkSession, root: str | Star, late_after: int = 7) -> DataFrame:
     """Per order month: current lines, lines exported more than ``late_after``
     days after the order date, and the longest delay in days."""
-    star = Star(spark, root)
+    star = Star.of(spark, root)
     lines = star.lines(["order_date", "exported_at"]).where(F.col("order_date").isNotNull())
     delay = F.datediff(F.to_date("exported_at"), F.col("order_date"))
     lines = lines.select(month_label("order_date").alias("order_month"), delay.alias("d"))
@@ -475,7 +475,7 @@ FROM l WHERE od IS NOT NULL GROUP BY 1
 """
 
 
-def top_cities_for_large_inputs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_cities_for_large_inputs(spark: SparkSession, root: str | Star, k: int = 10) -> DataFrame:
     """Top ``k`` customer cities by revenue for very large inputs, as double.
 
     The exact plan already scales: lines collapse to one row per customer

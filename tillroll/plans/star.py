@@ -38,6 +38,11 @@ class Star:
         self.spark = spark
         self.root = root
 
+    @staticmethod
+    def of(spark: SparkSession, source: str | Star) -> Star:
+        """The current tables of a feed folder, or those given."""
+        return source if isinstance(source, Star) else Star(spark, source)
+
     def current(self, table: str, columns: Sequence[str], parse: bool = True) -> DataFrame:
         keys = list(FEED_KEYS[table])
         derived = _DERIVED.get(table, {}) if parse else {}
