@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money_lenient, parse_date_layouts, parse_mdy
 from tillroll.operators.constraints import first_failure
 from tillroll.operators.current import first_and_last_per_key, latest_per_key, upsert
+from tillroll.operators.joins import join_on_skewed_key
 from tillroll.plans import declarative_sql as R
 from tillroll.session import require_shared_dir
 from tillroll.sources.feeds import ARRIVAL_ORDER, read_feed
@@ -230,12 +231,14 @@ def load_warehouse(spark: SparkSession, feeds: str, warehouse: str | None = None
         rows = classify(spark, feeds, table)
         if table == "sales":
             rows = _check_references(spark, warehouse, rows)
-        rejected = rows.where(F.col("reason").isNotNull())
-        quarantine_path = write_version(rejected, f"{warehouse}/_quarantine/{table}")
-        keys = list(STORED_KEYS[table])
-        _, n_stored = _merge_and_publish(spark, warehouse, table, rows.where(F.col("reason").isNull()), keys)
-        n_read = read_feed(spark, feeds, FEED_OF[table]).count()
-        n_rejected = spark.read.parquet(quarantine_path).count()
+        # Checked once; rejects, accepted rows and counts all come from what is written here.
+        checked_path = write_version(rows, f"{warehouse}/_staging/checked_{table}")
+        checked = spark.read.schema(rows.schema).parquet(checked_path)
+        write_version(checked.where(F.col("reason").isNotNull()), f"{warehouse}/_quarantine/{table}")
+        accepted = checked.where(F.col("reason").isNull())
+        _, n_stored = _merge_and_publish(spark, warehouse, table, accepted, list(STORED_KEYS[table]))
+        n_read, n_rejected = checked.agg(F.count(F.lit(1)), F.count("reason")).first()
+        remove_own(spark, checked_path)
         report.append((table, n_read, n_rejected, n_stored))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_rejected bigint, "
                                          "rows_stored bigint")
@@ -247,7 +250,7 @@ def _check_references(spark: SparkSession, warehouse: str, rows: DataFrame) -> D
     for name, table, col in (("unknown_customer", "customers", "customer_key"),
                              ("unknown_product", "products", "product_key")):
         known = stored_table(spark, warehouse, table).select(col, F.lit(True).alias(f"_{col}_known"))
-        rows = rows.join(known, col, "left")
+        rows = join_on_skewed_key(rows, known, col, "left")
         refs.append((name, F.col(col).isNotNull() & F.col(f"_{col}_known").isNull()))
     reason = F.coalesce(F.col("reason"), first_failure(refs))
     return rows.withColumn("reason", reason).drop("_customer_key_known", "_product_key_known")
