@@ -88,19 +88,17 @@ def _suffixes(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Recor
                 head = np.flatnonzero(np.diff(window[order], prepend=window[order[0]] - 1))
                 least = np.repeat(ids[long][order[head]], np.diff(head, append=len(order)))
                 known[long[order]] = ids[long][order] > least
-            if known.any():  # windows that follow each other go on as one repeat
-                order = np.lexsort((start, row, ~known))
-                chain = np.diff(start[order], prepend=-9) == 1
-                chain &= (np.diff(row[order], prepend=-1) == 0) & known[order]
-                chain[1:] &= known[order][:-1]
-                head = np.flatnonzero(~chain)
-                tail = np.append(head[1:], len(order)) - 1
-                stop = start[order][tail] + length[order][tail]
-                order = order[head]
-                row, ids, start, prefix, known, first, length = (
-                    x[order] for x in (row, ids, start, prefix, known, first, length))
-            else:
-                stop = start + length
+            # Known repeats that follow each other go on as one, and so do equal windows of one repeated word.
+            order = np.lexsort((start, row, ~known, ~is_long))
+            here, last = order[1:], order[:-1]
+            chain = np.zeros(len(order), dtype=bool)
+            chain[1:] = ((start[here] == start[last] + 1) & (row[here] == row[last]) & is_long[here] & is_long[last]
+                         & (known[here] == known[last]) & (known[here] | (prefix[here] == prefix[last])))
+            head = np.flatnonzero(~chain)
+            tail = np.append(head[1:], len(order)) - 1 if len(order) else head
+            stop = (start + length)[order[tail]]
+            row, ids, start, prefix, known, first = (x[order[head]] for x in (row, ids, start, prefix, known, first))
+            length = stop - start
             data = words.data.tobytes()
             passages = [None if k else data[a:b] for k, a, b in zip(
                 known, words.start[first].tolist(), words.end[first + length - 1].tolist(), strict=True)]
