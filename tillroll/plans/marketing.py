@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_label
+from tillroll.operators.joins import join_on_skewed_key
 from tillroll.plans import declarative_sql as R
 from tillroll.plans.star import Star, value_sum
 
@@ -201,3 +202,48 @@ SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(since AS INTEGER) AS mont
        coalesce(customers, 0) / cohort_size AS retention
 FROM months LEFT JOIN active USING (cohort, since)
 """
+
+
+def product_recommendations(spark: SparkSession, root: str, before: _dt.date | None = None, offers: int = 5,
+                            guest_keys: tuple[int, ...] = GUEST_KEYS) -> DataFrame:
+    """The ``offers`` most purchased products that each buying customer hasn't bought yet.
+
+    ``before`` leaves out purchases from that date on, to measure offers by
+    what customers bought later. Accounts that many people share get none.
+    A customer with n products finds the offers among the first n +
+    ``offers`` places of the sales ranking, so customers and products are
+    never paired with each other.
+    """
+    star = Star(spark, root)
+    lines = star.lines(["customer_key", "product_key", *(["order_date"] if before else [])]).where(
+        ~F.col("customer_key").isin(*guest_keys))
+    if before:
+        lines = lines.where(F.col("order_date") < F.lit(before))
+    bought = (lines.groupBy("customer_key", "product_key").agg(F.count(F.lit(1)).alias("n"))
+              .join(star.customers([]).select("customer_key"), "customer_key", "left_semi"))
+    sold = bought.groupBy("product_key").agg(F.sum("n").alias("n"))
+    # The catalog is short beside the lines, which are counted by now.
+    places = star.products([]).select("product_key").join(sold, "product_key", "left").select(
+        "product_key", F.row_number().over(Window.orderBy(F.desc_nulls_last("n"), "product_key")).alias("place"))
+    own = (join_on_skewed_key(bought, places, "product_key").groupBy("customer_key")
+           .agg(F.collect_set("place").alias("own")))
+    free = F.array_except(F.sequence(F.lit(1), F.size("own") + offers), F.col("own"))
+    offered = own.select("customer_key", F.posexplode(F.slice(free, 1, offers)).alias("i", "place"))
+    return join_on_skewed_key(offered, places, "place").select(
+        "customer_key", (F.col("i") + 1).alias("rank"), "product_key")
+
+
+PRODUCT_RECOMMENDATIONS_SQL = R.CURRENT_TABLES + """
+, bought AS (
+  SELECT customer_key, product_key, count(*) AS n FROM cur_lines
+  WHERE customer_key <> 1000000 AND customer_key IN (SELECT customer_key FROM cur_customers)
+    AND product_key IN (SELECT product_key FROM cur_products) GROUP BY ALL),
+sold AS (
+  SELECT p.product_key, coalesce(sum(n), 0) AS n FROM cur_products p LEFT JOIN bought b ON b.product_key = p.product_key
+  GROUP BY ALL),
+buyers AS (SELECT DISTINCT customer_key FROM bought)
+SELECT customer_key, CAST(row_number() OVER (PARTITION BY customer_key ORDER BY sold.n DESC, product_key) AS INTEGER) AS rank,
+       product_key
+FROM buyers CROSS JOIN sold ANTI JOIN bought USING (customer_key, product_key)
+QUALIFY rank <= 5
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,7 +140,11 @@ def classify(spark: SparkSession, root: str, table: str) -> DataFrame:
     References of sales lines are checked by :func:`load_warehouse` against
     the stored dimensions.
     """
-    raw = read_feed(spark, root, FEED_OF[table])
+    return classify_rows(read_feed(spark, root, FEED_OF[table]), table)
+
+
+def classify_rows(raw: DataFrame, table: str, earlier_rules: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+    """:func:`classify` for rows with a feed's columns, after ``earlier_rules`` (reason, condition) of their own."""
     rules = [("null_key", _any_null(STORED_KEYS[table]))]
     typed = {}
     if table == "sales":
@@ -163,7 +168,7 @@ def classify(spark: SparkSession, root: str, table: str) -> DataFrame:
     # is reported as bad_rate_date, not as a NULL key).
     if table == "exchange_rates":
         rules[0] = ("null_key", F.col("currency").isNull())
-    reason = first_failure(rules)
+    reason = first_failure([*earlier_rules, *rules])
     out = [typed[c].alias(c) if c in typed else F.col(c) for c in stored_columns(table)]
     return raw.select(*out, *STAMP, reason.alias("reason"))
 
@@ -225,10 +230,15 @@ def load_warehouse(spark: SparkSession, feeds: str, warehouse: str | None = None
     (distinct accepted keys of this load).
     """
     warehouse = warehouse or default_warehouse(spark, feeds, "load")
+    return load_tables(spark, warehouse, lambda table: classify(spark, feeds, table))
+
+
+def load_tables(spark: SparkSession, warehouse: str, classified: Callable[[str], DataFrame]) -> DataFrame:
+    """:func:`load_warehouse` for the classified rows that ``classified`` gives for each stored table."""
     ensure_tables(spark, warehouse)
     report = []
     for table in STORED_TABLES:
-        rows = classify(spark, feeds, table)
+        rows = classified(table)
         if table == "sales":
             rows = _check_references(spark, warehouse, rows)
         # Checked once; rejects, accepted rows and counts all come from what is written here.

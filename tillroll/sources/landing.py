@@ -87,28 +87,39 @@ def field_value(raw: Column) -> Column:
     return F.when(quoted, inner).when(raw == "", F.lit(None)).otherwise(raw)
 
 
-def decode_csv_files(files: DataFrame, header: dict[str, str] = CUSTOMER_HEADER) -> DataFrame:
-    """One row per data record of every file, bound by header name.
+def split_csv_files(files: DataFrame) -> DataFrame:
+    """One row per data record: the other columns of ``files``, the header's ``names``, ``record_number`` (1-based
+    after the header) and the raw ``fields``.
 
-    The header is split out of each file's own record list before the
-    records are exploded, so binding needs no join or window. Output:
-    file_name, record_number (1-based after the header), then one string
-    column per ``header`` entry (NULL when the file lacks that column).
+    The header is taken from each file's own record list before the records
+    are exploded, so it needs no join or window. A file with nothing but a
+    header gives one row without record number; an empty file gives none.
     """
+    others = [c for c in files.columns if c != "content"]
     text = decode_content(F.col("content"), detect_encoding(F.col("content")))
-    split = files.select("file_name", csv_records(text).alias("records"))
+    split = files.select(*others, csv_records(text).alias("records")).where(F.size("records") > 0)
     names = F.transform(csv_fields(F.element_at("records", 1)), field_value)
-    body = F.slice("records", 2, 2_147_483_647)
-    exploded = split.where(F.size("records") > 0).select(
-        "file_name", names.alias("names"), F.posexplode(body).alias("pos", "record"))
-    fields = exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("record_number"),
-                             "names", csv_fields(F.col("record")).alias("fields"))
-    out = [F.col("file_name"), F.col("record_number")]
+    exploded = split.select(*others, names.alias("names"),
+                            F.posexplode_outer(F.slice("records", 2, 2_147_483_647)).alias("pos", "record"))
+    return exploded.select(*others, "names", (F.col("pos") + 1).cast("bigint").alias("record_number"),
+                           csv_fields(F.col("record")).alias("fields"))
+
+
+def named_fields(header: dict[str, str]) -> list[Column]:
+    """A text column for each entry of ``header`` (name in the file: column) of records that
+    :func:`split_csv_files` returned; NULL where the file lacks it."""
+    out = []
     for csv_name, column in header.items():
         idx = F.array_position("names", csv_name).cast("int")
         raw = F.when((idx > 0) & (idx <= F.size("fields")), F.try_element_at("fields", idx))
         out.append(field_value(raw).alias(column))
-    return fields.select(*out)
+    return out
+
+
+def decode_csv_files(files: DataFrame, header: dict[str, str] = CUSTOMER_HEADER) -> DataFrame:
+    """Every data record of every file: file_name, record_number, then one text column per ``header`` entry."""
+    records = split_csv_files(files.select("file_name", "content")).where(F.col("record_number").isNotNull())
+    return records.select("file_name", "record_number", *named_fields(header))
 
 
 # Text a spreadsheet-style CSV reader treats as missing (the pandas defaults).

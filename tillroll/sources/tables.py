@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as Spark names files."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def file_marks(spark: SparkSession, folder: str) -> list[str]:
     """Path, length and modification time of each file in a folder and in its folders."""
     fs, hpath, _ = _fs(spark, folder)
