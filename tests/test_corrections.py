@@ -14,6 +14,7 @@ from tillroll.operators import profiling
 from tillroll.operators.joins import join_on_skewed_key
 from tillroll.plans import explore, extract, ingest, marketing, reports, stored_reports, warehouse
 from tillroll.sources.feeds import FEED_COLUMNS
+from tillroll.sources.tables import read_current
 from tillroll.streaming.order_lines import category_revenue
 
 
@@ -95,7 +96,7 @@ def test_landing_files_are_read_as_csv_and_rejects_stay(spark, tmp_path):
     for _ in range(2):
         report = ingest.ingest_landing_files(spark, feeds, store).collect()
         assert [(r.rows_read, r.rows_rejected, r.rows_accepted) for r in report] == [(2, 1, 1)]
-        kept = warehouse.read_current(spark, f"{store}/_quarantine/landing_records").collect()
+        kept = read_current(spark, f"{store}/_quarantine/landing_records").collect()
         assert [(r.record_number, r.reason) for r in kept] == [(2, "bad_customer_key")]
 
 

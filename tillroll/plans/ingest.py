@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import parse_mdy
 from tillroll.operators.constraints import first_failure
-from tillroll.operators.current import latest_per_key
-from tillroll.plans.warehouse import default_warehouse, stored_columns
-from tillroll.sources.feeds import read_feed
+from tillroll.plans.warehouse import STORED_SCHEMAS, default_warehouse, stored_columns
+from tillroll.sources.feeds import ARRIVAL_ORDER, read_feed
+from tillroll.sources.keyed_tables import KeyedTable
 from tillroll.sources.landing import (
     CUSTOMER_HEADER, decode_csv_files, detect_encoding, infer_types,
 )
-from tillroll.sources.tables import read_current, write_version
+from tillroll.sources.tables import read_current, remove_own, write_version
 
 LANDING = "landing_files"
 
@@ -64,16 +64,10 @@ def ingest_landing_files(spark: SparkSession, root: str, warehouse: str | None =
     warehouse = warehouse or default_warehouse(spark, root, "ingest")
     files = read_feed(spark, root, LANDING)
     records = decode_csv_files(files).join(files.select("file_name", "received_at"), "file_name")
+    # Decoded once; rejects, accepted rows and the report all come from what is written here.
     checked = records.withColumn("reason", first_failure(record_rules()))
-    report = (checked.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
-    report = (file_encodings(spark, root).select("file_name", "encoding")
-              .join(report, "file_name", "left")
-              .select("file_name", "encoding",
-                      F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
-                      F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"))
-              .withColumn("rows_accepted", F.col("rows_read") - F.col("rows_rejected")))
+    checked_path = write_version(checked, f"{warehouse}/_staging/landing_records")
+    checked = spark.read.schema(checked.schema).parquet(checked_path)
 
     log = read_current(spark, f"{warehouse}/ingested_files")
     fresh = checked if log is None else checked.join(log.select("file_name"), "file_name", "left_anti")
@@ -83,26 +77,38 @@ def ingest_landing_files(spark: SparkSession, root: str, warehouse: str | None =
     write_version(rejected if earlier is None else earlier.unionByName(rejected), quarantine)
 
     columns = stored_columns("customers")
-    stored = read_current(spark, f"{warehouse}/customers")
-    if stored is None:
-        shoppers = read_feed(spark, root, "shoppers").withColumn("birthday", parse_mdy("birthday"))
-        stored = shoppers.select(*columns, F.lit(0).alias("source_rank"), "exported_at",
-                                 "src_file", "src_row")
     accepted = fresh.where(F.col("reason").isNull()).select(
         F.col("customer_key").cast("bigint").alias("customer_key"),
         *[F.col(c) for c in columns[1:-1]], parse_mdy("birthday").alias("birthday"),
         F.lit(1).alias("source_rank"), F.col("received_at").alias("exported_at"),
         F.col("file_name").alias("src_file"), F.col("record_number").alias("src_row"))
-    order = ["source_rank", "exported_at", "src_file", "src_row"]
-    merged = latest_per_key(stored.unionByName(accepted), ["customer_key"],
-                            [c for c in stored.columns if c != "customer_key"], order)
-    write_version(merged, f"{warehouse}/customers")
+    customers = _customers(spark, warehouse)
+    if not customers.parts():
+        shoppers = read_feed(spark, root, "shoppers").withColumn("birthday", parse_mdy("birthday"))
+        accepted = accepted.unionByName(shoppers.select(*columns, F.lit(0).alias("source_rank"), *ARRIVAL_ORDER))
+    customers.apply(accepted)
     applied = fresh.select("file_name").distinct()
     write_version(applied if log is None else log.select("file_name").unionByName(applied).distinct(),
                   f"{warehouse}/ingested_files")
-    return report
+
+    counts = checked.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count("reason").alias("rows_rejected"))
+    report = (file_encodings(spark, root).select("file_name", "encoding").join(counts, "file_name", "left")
+              .select("file_name", "encoding", F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
+                      F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"))
+              .withColumn("rows_accepted", F.col("rows_read") - F.col("rows_rejected")))
+    write_version(report, f"{warehouse}/ingestion_report")
+    remove_own(spark, checked_path)
+    return read_current(spark, f"{warehouse}/ingestion_report")
+
+
+def _customers(spark: SparkSession, warehouse: str) -> KeyedTable:
+    """Stored customers; a row of an inbound file (source_rank 1) counts before those of the shoppers feed (0)."""
+    schema = (STORED_SCHEMAS["customers"]
+              + ", source_rank int, exported_at timestamp, src_file string, src_row bigint")
+    return KeyedTable(spark, f"{warehouse}/customers", schema, ["customer_key"], ["source_rank", *ARRIVAL_ORDER])
 
 
 def stored_customers(spark: SparkSession, warehouse: str) -> DataFrame:
     """Customers as stored by :func:`ingest_landing_files`."""
-    return read_current(spark, f"{warehouse}/customers").select(*stored_columns("customers"))
+    return _customers(spark, warehouse).read().select(*stored_columns("customers"))

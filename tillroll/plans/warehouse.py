@@ -4,9 +4,10 @@ A load reads the six raw feeds, cleans text dates and money, validates every
 row against the declared schema (keys, text lengths, money, rate dates and,
 for sales, references to stored customers and products), quarantines the
 rejects with a reason and upserts the rest: per key the last row in arrival
-order wins, NULLs included. Tables are written as Parquet to a new version
-folder and only then published, so a failed or interrupted load never leaves
-a half-written table behind, and a rerun yields the same tables.
+order wins, NULLs included. Each load adds its own rows to the stored tables, as
+Parquet files that count only once they are complete. So a failed or
+interrupted load never leaves a half-written table behind, and a rerun yields
+the same tables.
 """
 
 from __future__ import annotations
@@ -21,14 +22,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money_lenient, parse_date_layouts, parse_mdy
 from tillroll.operators.constraints import first_failure
-from tillroll.operators.current import first_and_last_per_key, latest_per_key, upsert
+from tillroll.operators.current import first_and_last_per_key, latest_per_key
 from tillroll.operators.joins import join_on_skewed_key
 from tillroll.plans import declarative_sql as R
 from tillroll.session import require_shared_dir
 from tillroll.sources.feeds import ARRIVAL_ORDER, read_feed
-from tillroll.sources.tables import (
-    current_version_path, file_marks, new_version_id, read_current, remove_own, write_version,
-)
+from tillroll.sources.keyed_tables import KeyedTable
+from tillroll.sources.tables import file_marks, new_version_id, remove_own, write_version
 
 MONEY_COLUMNS = ("unit_cost_usd", "unit_price_usd")
 
@@ -173,51 +173,29 @@ def classify_rows(raw: DataFrame, table: str, earlier_rules: Sequence[tuple[str,
     return raw.select(*out, *STAMP, reason.alias("reason"))
 
 
-def _empty(spark: SparkSession, table: str) -> DataFrame:
+def keyed_table(spark: SparkSession, warehouse: str, table: str, keys: Sequence[str] | None = None) -> KeyedTable:
+    """A stored table with the arrival stamp of its rows."""
     schema = STORED_SCHEMAS[table] + ", exported_at timestamp, src_file string, src_row bigint"
-    return spark.createDataFrame([], schema)
+    return KeyedTable(spark, f"{warehouse}/{table}", schema, STORED_KEYS[table] if keys is None else keys)
 
 
 def ensure_tables(spark: SparkSession, warehouse: str, tables=STORED_TABLES) -> None:
-    """Create each stored table (an empty committed version) if it is missing."""
+    """Create each stored table, without rows, if it is missing."""
     for table in tables:
-        if current_version_path(spark, f"{warehouse}/{table}") is None:
-            write_version(_empty(spark, table), f"{warehouse}/{table}")
+        stored = keyed_table(spark, warehouse, table)
+        if not stored.parts():
+            stored.apply(spark.createDataFrame([], stored.schema))
 
 
-def stored_table(spark: SparkSession, warehouse: str, table: str, with_stamp: bool = False) -> DataFrame:
-    """The published version of a stored table."""
-    df = read_current(spark, f"{warehouse}/{table}")
-    if df is None:
-        df = _empty(spark, table)
-    return df if with_stamp else df.select(*stored_columns(table))
+def stored_table(spark: SparkSession, warehouse: str, table: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """The current rows of a stored table."""
+    return keyed_table(spark, warehouse, table, keys).read().select(*stored_columns(table))
 
 
-def _merge_and_publish(spark: SparkSession, warehouse: str, table: str, accepted: DataFrame,
-                       keys: list[str] | None) -> tuple[str, int]:
-    """Upsert accepted rows into the stored table and publish a new version.
-
-    The batch is deduplicated first and written to a staging folder of this
-    run, which cuts the lineage and gives the distinct accepted key count
-    cheaply; the merge then unions two deduplicated inputs.
-    """
-    stored = stored_table(spark, warehouse, table, with_stamp=True)
-    columns = stored.columns
-    batch = accepted.select(*columns)
-    staging_root = f"{warehouse}/_staging/{table}"
-    if keys:
-        staged_path = write_version(latest_per_key(batch, keys, [c for c in columns if c not in keys]),
-                                    staging_root)
-        staged = spark.read.parquet(staged_path)
-        merged = upsert(stored, staged, keys)
-    else:
-        staged_path = write_version(batch, staging_root)
-        staged = spark.read.parquet(staged_path)
-        merged = stored.unionByName(staged)
-    n_staged = staged.count()
-    write_version(merged, f"{warehouse}/{table}")
-    remove_own(spark, staged_path)
-    return staged_path, n_staged
+def compact_tables(spark: SparkSession, warehouse: str, tables=STORED_TABLES) -> None:
+    """Merge the rows that loads have added into one complete version of each table, to keep reads short."""
+    for table in tables:
+        keyed_table(spark, warehouse, table).compact()
 
 
 def load_warehouse(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
@@ -246,7 +224,7 @@ def load_tables(spark: SparkSession, warehouse: str, classified: Callable[[str],
         checked = spark.read.schema(rows.schema).parquet(checked_path)
         write_version(checked.where(F.col("reason").isNotNull()), f"{warehouse}/_quarantine/{table}")
         accepted = checked.where(F.col("reason").isNull())
-        _, n_stored = _merge_and_publish(spark, warehouse, table, accepted, list(STORED_KEYS[table]))
+        n_stored = keyed_table(spark, warehouse, table).apply(accepted)
         n_read, n_rejected = checked.agg(F.count(F.lit(1)), F.count("reason")).first()
         remove_own(spark, checked_path)
         report.append((table, n_read, n_rejected, n_stored))
@@ -297,8 +275,8 @@ def upsert_feed(spark: SparkSession, feeds: str, table: str, warehouse: str | No
         unusable = F.col("rate_date").isNull()
     rows = rows.withColumn("_unusable", F.coalesce(unusable, F.lit(False)))
     write_version(rows.where("_unusable").drop("_unusable"), f"{warehouse}/_quarantine/{table}")
-    _merge_and_publish(spark, warehouse, table, rows.where(~F.col("_unusable")), keys)
-    return stored_table(spark, warehouse, table)
+    keyed_table(spark, warehouse, table, keys).apply(rows.where(~F.col("_unusable")))
+    return stored_table(spark, warehouse, table, keys)
 
 
 def upsert_fx_rates(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
@@ -350,14 +328,14 @@ def upsert_order_lines(spark: SparkSession, feeds: str, warehouse: str | None =
 def apply_batches(spark: SparkSession, batches: DataFrame, table: str, warehouse: str,
                   batch_column: str) -> DataFrame:
     """Apply classified rows batch by batch (ascending ``batch_column``),
-    publishing one version per batch. Use for deliveries that arrive over
-    time; each step is one shuffle by key of stored plus batch rows."""
+    for deliveries that arrive over time; each step writes the rows of its
+    batch only."""
     keys = list(STORED_KEYS[table])
     ensure_tables(spark, warehouse, [table])
     values = [r[0] for r in batches.select(batch_column).distinct().orderBy(batch_column).collect()]
     for value in values:
         batch = batches.where(F.col(batch_column) == F.lit(value)).where(~_any_null(keys))
-        _merge_and_publish(spark, warehouse, table, batch, keys)
+        keyed_table(spark, warehouse, table).apply(batch)
     return stored_table(spark, warehouse, table)
 
 

@@ -39,18 +39,17 @@ def file_marks(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+def committed_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the table's subfolders that Spark finished writing."""
     fs, hpath, jvm = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(name)
-    return sorted(out)
+    folders = [status.getPath() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(path.getName() for path in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return [name for name in committed_folders(spark, table_dir) if name.startswith("version=")]
 
 
 def current_version_path(spark: SparkSession, table_dir: str) -> str | None:

@@ -1,9 +1,9 @@
 """Order lines as a stream: keep the stored sales table and its totals current.
 
-Each micro-batch is applied by ``foreachBatch`` to versioned state tables
-(the current sales rows, per-month line counts, units per product, a
-quarantine). Every version is named by the batch's epoch and only counts
-once committed, so:
+Each micro-batch is applied by ``foreachBatch`` to the stored sales table, to
+which it adds only the rows it changes, and to small tables of totals
+(per-month line counts, units per product) and a quarantine. All that a batch
+writes is named by its epoch and only counts once committed, so:
 
 * a batch replayed after a crash finds its committed versions and skips
   them, and recomputes the rest from the state before that epoch: nothing is
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import month_label
 from tillroll.operators.constraints import first_failure
-from tillroll.operators.current import latest_per_key
+from tillroll.operators.current import latest_per_key, upsert
 from tillroll.plans.star import Star
-from tillroll.plans.warehouse import STORED_SCHEMAS, stored_columns
+from tillroll.plans.warehouse import default_warehouse, keyed_table, stored_columns, stored_table
 from tillroll.sources.feeds import ARRIVAL_ORDER, FEED_COLUMNS
 from tillroll.sources.tables import _fs
 
@@ -88,7 +88,6 @@ def current_state(spark: SparkSession, table_dir: str, schema: str) -> DataFrame
     return _state_before(spark, table_dir, 2 ** 62, schema)
 
 
-SALES_STATE = STORED_SCHEMAS["sales"] + ", exported_at timestamp, src_file string, src_row bigint"
 MONTHS_STATE = "order_month string, order_count bigint"
 PRODUCTS_STATE = "product_key bigint, units bigint, n_values bigint, n_lines bigint"
 QUARANTINE_SCHEMA = "src_file string, src_row bigint, order_number bigint, line_item int, reason string"
@@ -139,9 +138,9 @@ class SalesStreamApplier:
             batch = batch.where(F.col("order_number").isNotNull() & F.col("line_item").isNotNull())
 
         incoming = latest_per_key(_sales_rows(batch), KEYS, SALES_COLUMNS[2:] + STAMP)
-        before = _state_before(spark, self._dir("sales"), epoch, SALES_STATE)
-        replaced = before.join(incoming.select(*KEYS), KEYS, "left_semi")
-        affected = latest_per_key(replaced.unionByName(incoming), KEYS, SALES_COLUMNS[2:] + STAMP)
+        sales, part = keyed_table(spark, self.state_dir, "sales"), f"{epoch:012d}"
+        replaced = sales.rows_of(incoming.select(*KEYS), before=part)
+        affected = upsert(replaced, incoming, KEYS)
         # Rows that actually change (an exact copy or an older correction
         # leaves its key as it was).
         changed_old = replaced.join(affected, [*KEYS, *STAMP], "left_anti")
@@ -150,9 +149,8 @@ class SalesStreamApplier:
             self._apply_months(spark, epoch, changed_old, changed_new)
         if self.products and not _committed(spark, self._dir("units_by_product"), epoch):
             self._apply_products(spark, epoch, changed_old, changed_new)
-        if not _committed(spark, self._dir("sales"), epoch):
-            kept = before.join(incoming.select(*KEYS), KEYS, "left_anti")
-            _write_epoch(kept.unionByName(affected), self._dir("sales"), epoch)
+        if all(part_id < part for part_id, _ in sales.parts()):
+            sales.apply(changed_new, part)
 
     def _apply_months(self, spark, epoch, old: DataFrame, new: DataFrame) -> None:
         delta = (old.select(month_label("order_date").alias("order_month"), F.lit(-1).alias("d"))
@@ -198,7 +196,6 @@ def run_sales_stream(spark: SparkSession, feed_path: str, state_dir: str, checkp
 
 
 def _state_root(spark: SparkSession, root: str, job: str) -> str:
-    from tillroll.plans.warehouse import default_warehouse
     return default_warehouse(spark, root, f"stream/{job}")
 
 
@@ -213,7 +210,7 @@ def _run(spark, root, job, applier_kwargs) -> str:
 def stream_upsert_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order-line feed into the stored sales table and return it."""
     state = _run(spark, root, "sales", {})
-    return current_state(spark, f"{state}/sales", SALES_STATE).select(*SALES_COLUMNS)
+    return stored_table(spark, state, "sales")
 
 
 def stream_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
