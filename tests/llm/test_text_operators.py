@@ -170,6 +170,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in unknown} == {0.0}
 
 
+def test_toxic_words_count_in_every_labelled_document(spark):
+    # Invented words stand for a common insult and a rare one.
+    rng = random.Random(6)
+    insult = lambda i: "" if i % 4 else " grunk" if i % 40 == 0 else " zork"
+    docs = frame(spark, [(i, invented(rng, 40, []) + insult(i), None) for i in range(1000)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id long, toxic int")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels, sample=12).collect()}
+    assert all((score[i] >= 0.7) == (i % 4 == 0) for i in range(800, 1000))
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(4)
     rows = [(i, invented(rng, 60, []) if i % 3 else "BUY!! $$$ " * rng.randint(5, 50), f"s{i % 7}") for i in range(600)]

@@ -1,25 +1,32 @@
 """Score toxicity with one Kneser-Ney language model for each class of text.
 
-Both models count words and pairs of words in labelled documents. What a model
-has seen rarely or never, it takes from shared backoff counts: in how many
-documents of the whole corpus a word occurs, of any label or none. A document's
-score is the difference of its log likelihoods by both models, per word.
+Both models count in how many labelled documents words and pairs of words
+occur. What a model has seen rarely or never, it takes from shared backoff
+counts: in how many documents of the whole corpus a word occurs, of any label
+or none. A document's score is the difference of its log likelihoods by both
+models, per word.
+
+All counts are tables, joined to the documents that hold the expressions. A
+filter of fixed size keeps expressions out of that join that say nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillroll.llm.logistic import Logistic, fitted, probability
+from tillroll.llm.logistic import fitted
+from tillroll.llm.storage import stored
 from tillroll.llm.words import gram_codes, slices, word_codes, words_of
+from tillroll.operators.joins import join_on_skewed_key
 
-ERRORS, FOLDS = 3, 5
+ERRORS, LEAST = 3, 5
+#: Places in a filter, and how many of them one row of its table holds.
+BITS, ROW_BITS = 1 << 26, 1 << 15
 #: Letters make words; case, digits and marks don't matter.
 NOT_LETTERS = np.ones(256, dtype=bool)
 NOT_LETTERS[65:91] = NOT_LETTERS[97:123] = NOT_LETTERS[128:] = False
@@ -27,15 +34,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-class Ratios(NamedTuple):
-    """Toxic to ordinary log likelihood ratios of what the models know; all else has 0."""
-
-    pairs: np.ndarray
-    of_pair: np.ndarray
-    words: np.ndarray
-    of_word: np.ndarray
-
-
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all words, of each word with the next one, and each text's first word."""
     codes, pairs, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
@@ -47,14 +45,6 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.concatenate(pairs), np.cumsum(np.concatenate(counts))
 
 
-def _found(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each code is among the known ones, and whether it is there at all."""
-    if not len(known):
-        return np.zeros(len(codes), np.int64), np.zeros(len(codes), dtype=bool)
-    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-    return at, known[at] == codes
-
-
 def _inner(first: np.ndarray, words: int) -> np.ndarray:
     """The positions at which a pair begins."""
     inner = np.ones(max(0, words - 1), dtype=bool)
@@ -64,96 +54,128 @@ def _inner(first: np.ndarray, words: int) -> np.ndarray:
 
 
 def _per_text(codes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each code once for each text that holds it, by code."""
+    """Where each code first stands in each text that holds it, by code, and how often it is there."""
     order = np.lexsort((text, codes))
     codes, text = codes[order], text[order]
     new = np.ones(len(codes), dtype=bool)
     new[1:] = (codes[1:] != codes[:-1]) | (text[1:] != text[:-1])
-    return codes[new], text[new]
+    return order[new], np.diff(np.append(np.flatnonzero(new), len(codes)))
+
 
+def _counted(batches: Iterator[pa.RecordBatch], labelled: bool) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs, or in how many of each class each word and pair does.
 
-def vocabulary(texts: pa.Array, least: int = 2) -> np.ndarray:
-    """Codes of the words that occur in ``least`` texts or more."""
-    codes, _, first = _codes(texts)
-    known, texts_with = np.unique(
-        _per_text(codes, np.repeat(np.arange(len(first) - 1), np.diff(first)))[0], return_counts=True)
-    return known[texts_with >= least]
+    A pair comes with its second word, and a word with itself.
+    """
+    for batch in batches:
+        for part in slices(batch, "text"):
+            codes, pairs, first = _codes(part.column("text"))
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            begin = _inner(first, len(codes))
+            toxic = part.column("toxic").to_numpy() if labelled else None
+            kinds = [(codes, codes, text), (pairs[begin], codes[begin + 1], text[begin])]
+            for code, word, holder in kinds if labelled else kinds[:1]:
+                at, _ = _per_text(code, holder)
+                if not len(at):
+                    continue
+                new = np.flatnonzero(np.append(True, code[at][1:] != code[at][:-1]))
+                texts = np.diff(np.append(new, len(at)))
+                none = np.zeros(len(new), np.int64)
+                bad = np.add.reduceat(toxic[holder[at]].astype(np.int64), new) if labelled else none
+                columns = (none, bad, texts - bad) if labelled else (texts, none, none)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.view(np.int64)) for x in (code[at][new], word[at][new], *columns)],
+                    names=["code", "word", "spread", "toxic", "ordinary"])
+
+
+def _filter_of(codes: DataFrame) -> np.ndarray:
+    """A bit for each place that a ``code`` falls on: of one size, however many codes there are."""
+    place = F.col("code").bitwiseAND(F.lit(BITS - 1))
+    rows = (codes.groupBy(F.shiftright(place, ROW_BITS.bit_length() - 1).alias("row"))
+            .agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(ROW_BITS - 1))).alias("bits")).toArrow())
+    out = np.zeros((BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
+    for row, bits in zip(rows.column("row").to_pylist(), rows.column("bits").to_pylist(), strict=True):
+        out[row] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _may_hold(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """False only for codes that the filter was not made of."""
+    place = codes.view(np.int64) & (BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _among(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(_may_hold(bits, batch.column("code").to_numpy()))).select(["id", "text"])
 
 
-def discounted(count: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+def _said(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The words and pairs of each text that the filter lets through, and one row for the text itself."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            codes, pairs, first = _codes(part.column("text"))
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            at, _ = _per_text(codes, text)
+            different = np.bincount(text[at], minlength=part.num_rows)
+            begin = _inner(first, len(codes))
+            code, holder = np.concatenate([codes, pairs[begin]]), np.concatenate([text, text[begin]])
+            some = _may_hold(bits, code)
+            code, holder = code[some], holder[some]
+            at, times = _per_text(code, holder)
+            own = np.arange(part.num_rows)
+            holder = np.concatenate([own, holder[at]])
+            row = part.column("row").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [part.column("tag").take(pa.array(holder)), *map(pa.array, (
+                    row[holder], np.concatenate([row, code[at].view(np.int64)]), np.concatenate([0 * own, times]),
+                    np.diff(first)[holder], different[holder], (np.arange(len(holder)) < len(own)).astype(np.int64)))],
+                names=["tag", "row", "code", "times", "words", "different", "copies"])
+
+
+def _discounted(count: Column, backoff: Column) -> Column:
     """What is left of counts beyond those that the backoff makes likely.
 
     The discount covers one occurrence and ``ERRORS`` standard errors, so that
     rare expressions keep to the backoff.
     """
     beyond = count - backoff
-    return backoff + np.sign(beyond) * np.maximum(np.abs(beyond) - 1 - ERRORS * np.sqrt(backoff), 0)
+    return backoff + F.signum(beyond) * F.greatest(F.abs(beyond) - 1 - ERRORS * F.sqrt(backoff), F.lit(0.0))
 
 
-def ratios(texts: pa.Array, toxic: np.ndarray, words: np.ndarray, spread: np.ndarray) -> Ratios:
-    """Fit both models. ``words`` are the known words, and ``spread`` their documents in the corpus.
+def _with_ratio(counts: DataFrame, totals: dict[str, int], toxic: Column | None = None, different: Column | None = None) -> DataFrame:
+    """Add the toxic to ordinary log likelihood ratio of each word, and what a pair adds to that of its second word.
 
     As Kneser-Ney's lower order does, counts say in how many texts something
     occurs, not how often. Words back off to the corpus, pairs to their second
-    word.
+    word. ``toxic`` and ``different`` are the class and the number of different
+    words of a text that is to count as unseen.
     """
-    codes, pairs, first = _codes(texts)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    at, known = _found(words, codes)
-    shared = (spread + 1) / (spread.sum() + len(spread))
-    held, holder = _per_text(at[known], text[known])
-    begin = _inner(first, len(codes))
-    begin = begin[known[begin] & known[begin + 1]]
-    codes_of, sample, times = np.unique(pairs[begin], return_index=True, return_counts=True)
-    codes_of, sample = codes_of[times > 1], begin[sample[times > 1]]
-    pair, in_text = _per_text(pairs[begin], text[begin])
-    where, kept = _found(codes_of, pair)
-    counts = [np.bincount(held[toxic[holder] == label], minlength=len(words)) for label in (True, False)]
-    lower = [discounted(count, count.sum() * shared) for count in counts]
+    own = {"toxic": F.lit(0), "ordinary": F.lit(0)} if toxic is None else {"toxic": toxic, "ordinary": 1 - toxic}
+    total = {k: F.lit(float(totals[k])) - (0 if different is None else own[k] * different) for k in own}
+    shared = (F.col("spread") + 1) / F.lit(float(totals["spread"]))
+    texts = F.col("toxic") + F.col("ordinary") - own["toxic"] - own["ordinary"]
+    # In steps, so that each value is computed once.
+    counts = counts.withColumns({f"due_{k}": total[k] * shared for k in own})
+    counts = counts.withColumns({f"lower_{k}": _discounted(F.col(f"word_{k}") - own[k], F.col(f"due_{k}")) for k in own})
     # Of the texts with a pair, each class is due the share that it has of the second word.
-    due = lower[0][at[sample + 1]] / (lower[0] + lower[1])[at[sample + 1]]
-    log_word, log_pair = [], []
-    for label, count, word, share in zip((True, False), counts, lower, (due, 1 - due), strict=True):
-        both = np.bincount(where[kept & (toxic[in_text] == label)], minlength=len(codes_of))
-        log_word.append(np.log(word / count.sum()))
-        log_pair.append(np.log(discounted(both, share * np.bincount(where[kept], minlength=len(codes_of)))
-                               / count.sum()))
-    return Ratios(codes_of, log_pair[0] - log_pair[1], words, log_word[0] - log_word[1])
-
-
-def per_word(texts: pa.Array, model: Ratios) -> np.ndarray:
-    """Each text's toxic log likelihood less its ordinary one, per word."""
-    codes, pairs, first = _codes(texts)
-    at, known = _found(model.words, codes)
-    own = np.zeros(len(codes))
-    own[known] = model.of_word[at[known]]
-    begin = _inner(first, len(codes))
-    where, seen = _found(model.pairs, pairs[begin])
-    own[begin[seen] + 1] = model.of_pair[where[seen]]
-    total = np.concatenate([[0], np.cumsum(own)])
-    return (total[first[1:]] - total[first[:-1]]) / np.maximum(np.diff(first), 1)
-
-
-def _spread(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """In how many documents of this partition each known word occurs."""
-    total = np.zeros(len(words), np.int64)
-    for batch in batches:
-        for part in slices(batch, "text"):
-            codes, _, first = _codes(part.column("text"))
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            at, known = _found(words, codes)
-            once = np.unique(at[known] + text[known] * len(words))
-            total += np.bincount(once % max(len(words), 1), minlength=len(words))
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["word", "texts"])
+    counts = counts.withColumns({
+        f"share_{k}": texts * F.col(f"lower_{k}") / (F.col("lower_toxic") + F.col("lower_ordinary")) for k in own})
+    counts = counts.withColumns({f"pair_{k}": _discounted(F.col(k) - own[k], F.col(f"share_{k}")) for k in own})
+    of_word = F.log(F.col("lower_toxic") / F.col("lower_ordinary"))
+    return counts.withColumn("ratio", F.when(texts < 2, 0.0).when(
+        F.col("code") == F.col("word"), of_word - F.log(total["toxic"] / total["ordinary"])).otherwise(
+        F.log(F.col("pair_toxic") / F.col("pair_ordinary")) - of_word))
 
 
-def _scored(batches: Iterator[pa.RecordBatch], model: Ratios, scale: Logistic | None, share: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            score = np.full(part.num_rows, share) if scale is None else \
-                probability(scale.log_odds(per_word(part.column("text"), model)[:, None]))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(score)], names=["id", "score"])
+def _per_word(said: DataFrame) -> DataFrame:
+    """Each text's toxic log likelihood less its ordinary one, per word. Equal texts of one ``tag`` share a row."""
+    sums = said.groupBy("tag", "row").agg(
+        F.sum(F.col("times") * F.coalesce("ratio", F.lit(0.0))).alias("total"), F.max("words").alias("words"),
+        F.sum("copies").alias("copies"))
+    # Sums come in any order; rounding makes reruns agree.
+    return sums.select("tag", "row", "copies", F.round(
+        F.col("total") / (F.col("copies") * F.greatest("words", F.lit(1))), 12).alias("per_word"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -166,41 +188,65 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Return each document's id and ``score``: the chance that it is toxic.
 
     ``labels`` has the id and ``toxic`` (1, 0 or null for unknown); pass only
-    rows to learn from. At most ``sample`` documents of each class, drawn by a
-    hash of their ids, are learnt from; the backoff counts come from all
-    documents, and all are scored over their whole texts. A null or empty text
-    gets the score of a text that speaks for neither class. Where a class has
-    fewer than five labelled documents, all scores are the share of toxic ones.
+    rows to learn from. The models learn from all of them, the backoff counts
+    come from all documents, and all are scored over their whole texts. Only
+    the final scale is fitted to at most ``sample`` documents of each class,
+    drawn by a hash of their ids. A null or empty text gets the score of a text
+    that speaks for neither class. Where a class has fewer than five labelled
+    documents, all scores are the share of toxic ones.
     """
+    kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = labels.where(F.col("toxic").isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
-        F.max("toxic").alias("toxic"))
+    known = labels.where(F.col("toxic").isNotNull() & F.col(id_col).isNotNull()).groupBy(
+        F.col(id_col).cast(kind).alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = {bool(r.toxic): r["count"] for r in known.groupBy("toxic").count().collect()}
+    share = sizes.get(True, 0) / max(1, sum(sizes.values()))
     drawn = [known.where(F.col("toxic") == x).orderBy(F.xxhash64("id"), "id").limit(sample) for x in (1, 0)]
-    picked = F.broadcast(drawn[0].union(drawn[1]))  # 2 * sample rows at most
-    learnt = texts.join(picked, "id").orderBy("id").select("text", "toxic").toArrow().combine_chunks()
-    text, toxic = learnt.column("text").combine_chunks(), learnt.column("toxic").to_numpy().astype(bool)
-    share, model, scale = sizes.get(True, 0) / max(1, sum(sizes.values())), None, None
-    if min(toxic.sum(), (~toxic).sum()) >= FOLDS:
-        words = vocabulary(text)
-        spread = np.zeros(len(words), np.int64)
-        held = texts.select("text").mapInArrow(partial(_spread, words=words), "word long, texts long")
-        # One row for each known word: bounded by the sample.
-        counts = held.groupBy("word").agg(F.sum("texts").alias("texts")).toArrow()
-        spread[counts.column("word").to_numpy()] = counts.column("texts").to_numpy()
-        model = ratios(text, toxic, words, spread)
-        # The scale is fitted to texts that the models at hand haven't seen.
-        fold, unseen = np.arange(len(text)) % FOLDS, np.zeros(len(text))
-        for k in range(FOLDS):
-            seen = np.flatnonzero(fold != k)
-            own = ratios(text.take(pa.array(seen)), toxic[seen], words, spread)
-            rest = np.flatnonzero(fold == k)
-            unseen[rest] = per_word(text.take(pa.array(rest)), own)
-        weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-        scale = fitted(unseen[:, None], toxic.astype(float), weight, penalty=1e-2)
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (texts.mapInArrow(partial(_scored, model=model, scale=scale, share=float(share)), f"id {kind}, score double")
-            .withColumnRenamed("id", id_col))
+    tried = texts.join(F.broadcast(drawn[0].union(drawn[1])), "id")  # 2 * sample labels at most
+    found = {r.toxic: r["count"] for r in tried.groupBy("toxic").count().collect()}
+    if min(found.get(1, 0), found.get(0, 0)) < LEAST:
+        return texts.select(F.col("id").alias(id_col), F.lit(float(share)).alias("score"))
+
+    # Only texts that may have a label are shuffled to meet it.
+    bits = _filter_of(known.select(F.xxhash64("id").alias("code")))
+    learnt = (texts.select("id", "text", F.xxhash64("id").alias("code"))
+              .mapInArrow(partial(_among, bits=bits), f"id {kind}, text string").join(known, "id").select("text", "toxic"))
+    numbers = ("spread", "toxic", "ordinary")
+    schema = "code long, word long, spread long, toxic long, ordinary long"
+    counts = stored(
+        texts.select("text").mapInArrow(partial(_counted, labelled=False), schema)
+        .union(learnt.mapInArrow(partial(_counted, labelled=True), schema))
+        .groupBy("code", "word").agg(*(F.sum(c).alias(c) for c in numbers))
+        # A pair in a single text never differs from its backoff.
+        .where("code = word or toxic + ordinary > 1"), "toxicity-counts")
+    words = counts.where("code = word")
+    totals = words.agg(F.sum(F.col("spread") + 1).alias("spread"), F.sum("toxic").alias("toxic"),
+                       F.sum("ordinary").alias("ordinary")).first().asDict()
+    of_word = words.where("toxic + ordinary > 1").select(
+        "word", "spread", F.col("toxic").alias("word_toxic"), F.col("ordinary").alias("word_ordinary"))
+    known = stored(join_on_skewed_key(counts.where("toxic + ordinary > 1").drop("spread"), of_word, "word"),
+                   "toxicity-expressions")
+
+    said = "row long, code long, times long, words long, different long, copies long"
+    row = F.xxhash64("id", "text").alias("row")
+    # The scale is fitted to texts as if the models hadn't seen them.
+    every = np.full(BITS // 8, 255, np.uint8)
+    tried = tried.select(F.col("toxic").alias("tag"), row, "text").mapInArrow(partial(_said, bits=every), f"tag int, {said}")
+    unseen = _per_word(_with_ratio(join_on_skewed_key(tried, known, "code", "left"), totals, F.col("tag"), F.col("different"))
+                       ).orderBy("row", "tag").toPandas()
+    toxic = unseen.tag.to_numpy(float)
+    weight = np.where(toxic > 0, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    scale = fitted(unseen[["per_word"]].to_numpy(), toxic, weight, penalty=1e-2)
+
+    model = stored(_with_ratio(known, totals).where("abs(ratio) > 1e-9").select("code", "ratio"), "toxicity-ratios")
+    # Expressions that differ from their backoff are few, so few rows are shuffled.
+    telling = texts.select(F.col("id").alias("tag"), row, "text").mapInArrow(
+        partial(_said, bits=_filter_of(model)), f"tag {kind}, {said}")
+    scored = _per_word(join_on_skewed_key(telling, model, "code", "left"))
+    place = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (F.col("per_word") - float(scale.mean[0])) / float(scale.scale[0])))
+    odds = place * float(scale.weights[0]) + float(scale.weights[1])
+    return (scored.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select(F.col("tag").alias(id_col), (1 / (1 + F.exp(-odds))).alias("score")))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
