@@ -102,6 +102,23 @@ def test_nearest_rows_are_found(spark, vectors, lengths):
     assert hits >= 0.9 * 7 * len(found)
 
 
+@pytest.mark.parametrize("others, copies", [(21, 0), (5, 0), (600, 900)])
+def test_nearest_rows_of_short_tables_and_among_copies(spark, others, copies):
+    rng = np.random.default_rng(4)
+    rows = np.concatenate([rng.normal(size=(others, 32)), np.repeat(rng.normal(size=(1, 32)), copies, axis=0)])
+    rows = np.float32(rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(float)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], SCHEMA)
+    found = {}
+    for r in nearest_vectors.nearest(frame, frame.where(f"vec_id % 20 = 0 and vec_id < {others}")).collect():
+        found.setdefault(r.query_id, []).append(r.score)
+    hits, wanted = 0, min(20, len(rows) - 1)
+    for i in range(0, others, 20):
+        least = np.sort(np.delete(rows @ rows[i], i))[-wanted]
+        assert len(found[i]) == wanted
+        hits += sum(score >= least - 1e-9 for score in found[i])
+    assert hits >= 0.9 * wanted * len(found)
+
+
 def test_vector_operators_on_empty_tables(spark):
     frame = spark.createDataFrame([], SCHEMA)
     assert embedding_dedup.link_near_vectors(frame).collect() == []

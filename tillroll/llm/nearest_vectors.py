@@ -3,8 +3,8 @@
 Each table turns unit vectors by a fast pseudo-rotation (random signs, then a
 Hadamard transform, three times) and files them under the nearest signed axis.
 A query reads the buckets whose axes it leans to most, over all tables, until
-it has met as many rows as ``probe_share`` of the table. What it met is ranked
-by the exact inner product.
+it has met as many rows as ``probe_share`` of the table, and enough different
+ones to fill its ranks. What it met is ranked by the exact inner product.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def _filed(batches: Iterator[pa.RecordBatch], largest: float | None, tables: int
 
 
 def _probing(batches: Iterator[pa.RecordBatch], largest: float | None, tables: int, held: dict[int, int],
-             rows: float) -> Iterator[pa.RecordBatch]:
+             share: float, least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, TILE):
             part = batch.slice(at, TILE)
@@ -76,8 +76,15 @@ def _probing(batches: Iterator[pa.RecordBatch], largest: float | None, tables: i
             sizes = np.zeros(axes.shape[1], np.int64)
             sizes[list(held)] = list(held.values())
             order = np.argsort(-axes, axis=1)
-            met = np.cumsum(sizes[order], axis=1)
-            wanted = (met - sizes[order] < rows) & (sizes[order] > 0)
+            # A bucket with very many rows counts as one of twice the usual size, or it would end the search.
+            counted = np.minimum(sizes, 2 * np.median(sizes[sizes > 0])) if held else sizes
+            going_on = np.cumsum(counted[order], axis=1) - counted[order] < share * counted.sum() / tables
+            # A table files each row once, so what is met in one table are different rows.
+            different = np.zeros(order.shape, np.int64)
+            for table in range(tables):
+                own = np.where(order // (axes.shape[1] // tables) == table, sizes[order], 0)
+                np.maximum(different, np.cumsum(own, axis=1) - own, out=different)
+            wanted = (going_on | (different < least)) & (sizes[order] > 0)
             places = pa.array(np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.ListArray.from_arrays(places, pa.array(order[wanted].astype(np.int32)))],
@@ -115,7 +122,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     precision on the vectors given; equal scores go to the smaller id. A row
     never finds its own id. Ids and vectors that are null, and vectors that are
     all zeros or hold a null or non-finite number take no part. All vectors
-    have the same length. Buckets met in several tables count each time towards
+    have the same length. Each query gets ``k`` rows, or all others where there
+    are fewer. Buckets met in several tables count each time towards
     ``probe_share``, so 1.0 reads about six rows in ten; smaller shares are
     faster and find less.
     """
@@ -137,7 +145,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vect
     tiles = F.create_map(*(F.lit(x) for b, n in held.items() for x in (b, -(-n // TILE)))) if held else \
         F.create_map().cast("map<int,int>")
     met = asked.mapInArrow(partial(_probing, largest=largest, tables=tables, held=held,
-                                   rows=probe_share * sum(held.values()) / tables), schema)
+                                   share=probe_share, least=k + 1), schema)  # a query may meet itself
     own = F.xxhash64("id")
 
     def copies(frame: DataFrame, is_query: bool) -> DataFrame:
