@@ -20,8 +20,14 @@ from tillroll.llm.tokens import default_vocabulary
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely of bad quality than of good."""
-    scored = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop documents that are more likely of bad quality than of good.
+
+    Where labels are too few to tell, only documents labelled bad go.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = score_quality(docs, labels)
+    if any(r.text_score is None for r in scored.select("text_score").take(1)):
+        return docs.join(labels.where("quality = 0"), "doc_id", "left_anti").select(docs.columns)
     return scored.where("quality_score >= 0.5").select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import mixing, packing, quality, simhash_dedup, substring_dedup, token_attribution, toxicity
 from tillroll.llm.tokens import default_vocabulary
 
@@ -192,6 +193,14 @@ def test_quality_on_held_out_documents(spark):
     assert {r.quality_score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {1.0}
 
 
+def test_few_labels_drop_only_bad_documents(spark, tmp_path):
+    docs = frame(spark, [(i, f"text {i}", "s0") for i in range(20)])
+    spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, None)], "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == set(range(20)) - {1, 2}
+
+
 def test_empty_tables(spark):
     docs, labels = frame(spark, []), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for result in (substring_dedup.remove_repeated_passages(docs), simhash_dedup.group_near_duplicates(docs),

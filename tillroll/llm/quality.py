@@ -117,12 +117,12 @@ def _scored(batches: Iterator[pa.RecordBatch], model: CoTrained | None, share: f
     for batch in batches:
         for part in slices(batch, "text"):
             if model is None:
-                scores = [np.full(part.num_rows, share)] * 3
+                scores = [*[pa.nulls(part.num_rows, pa.float64())] * 2, pa.array(np.full(part.num_rows, share))]
             else:
                 odds = [model.text.log_odds(text_view(part.column("text"))),
                         model.metadata.log_odds(metadata_view(*(part.column(c) for c in ("source", "lang", "size"))))]
-                scores = [probability(x) for x in (*odds, model.both.log_odds(np.column_stack(odds)))]
-            yield pa.RecordBatch.from_arrays([part.column("row"), *map(pa.array, scores)],
+                scores = [pa.array(probability(x)) for x in (*odds, model.both.log_odds(np.column_stack(odds)))]
+            yield pa.RecordBatch.from_arrays([part.column("row"), *scores],
                                              names=["row", "text_score", "metadata_score", "quality_score"])
 
 
@@ -136,7 +136,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> D
     texts. Adds ``text_score`` and ``metadata_score``, as each view sees it, and
     ``quality_score``. Nulls count as empty. Where only one label occurs, or
     fewer than eight rows have either, every document gets the share of good
-    ones, or 1 without any label.
+    ones, or 1 without any label, and neither view has a score.
     """
     ours = ("text_score", "metadata_score", "quality_score")
     sides = (F.col("text"), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
