@@ -181,6 +181,37 @@ def test_toxic_words_count_in_every_labelled_document(spark):
     assert all((score[i] >= 0.7) == (i % 4 == 0) for i in range(800, 1000))
 
 
+def test_leaving_out_what_no_toxic_text_holds_changes_no_score(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = frame(spark, [(i, invented(rng, 60, ["zork"] if i % 4 == 0 else []), None) for i in range(300)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    pruned = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    monkeypatch.setattr(toxicity, "_filter_of", lambda codes: toxicity.EVERYTHING)
+    assert {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()} == pytest.approx(pruned, abs=1e-9)
+
+
+def test_very_long_and_repeated_texts(spark):
+    end = "<|endoftext|>"
+    long = [" " * 1_000_001 + "x", "a" + "\n" * 1_000_000, "ab" * 500_000, "é " * 300_000, "\t" * 1_000_000 + end]
+    rows = [(i, t, "s0") for i, t in enumerate([*long, "short text", None])] * 2
+    docs = frame(spark, rows)
+    model = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
+    ids = {i: [*model.encode(t or "", add_special_tokens=False).ids, 1] for i, t, _ in rows}
+    packed = defaultdict(int)
+    for r in packing.pack_documents(docs, default_vocabulary()).collect():
+        assert np.frombuffer(bytes(r.ids), "<u4").tolist() == ids[r.doc_id][r.start:r.start + r.length]
+        packed[r.doc_id] += r.length
+    assert packed == {i: 2 * len(x) for i, x in ids.items()}
+    tokens = token_attribution.section_token_counts(docs, default_vocabulary()).groupBy("doc_id").sum("tokens").collect()
+    assert dict(map(tuple, tokens)) == {i: 2 * len(x) - 2 for i, x in ids.items()}
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+    for result in (substring_dedup.remove_repeated_passages(docs), simhash_dedup.group_near_duplicates(docs),
+                   mixing.mix_sources(docs), toxicity.score_toxicity(docs, labels), quality.score_quality(docs, labels)):
+        assert sorted(r.doc_id for r in result.select("doc_id").collect()) == sorted(i for i, _, _ in rows)
+    kept = substring_dedup.remove_repeated_passages(docs).where("doc_id = 3").select("n_words", "n_removed").collect()
+    assert set(map(tuple, kept)) == {(300_000, 0)}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(4)
     rows = [(i, invented(rng, 60, []) if i % 3 else "BUY!! $$$ " * rng.randint(5, 50), f"s{i % 7}") for i in range(600)]

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillroll.llm.storage import stored
-from tillroll.llm.tokens import byte_encoding, default_vocabulary
+from tillroll.llm.tokens import byte_encoding, default_vocabulary, token_ids
 from tillroll.llm.words import slices
 
 PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -36,8 +36,7 @@ def _queued(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int) ->
         for part in slices(batch, "text"):
             ids, length, before = [], [], []
             for text, source in zip(part.column("text").to_pylist(), part.column("source").to_pylist(), strict=True):
-                tokens = encoding.encode(text or "", allowed_special="all")
-                tokens.append(end_id)
+                tokens = [*token_ids(encoding, text), end_id]
                 ids.append(np.array(tokens, width).tobytes())
                 length.append(len(tokens))
                 before.append(sent.get(source, 0))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillroll.llm.tokens import byte_encoding, default_vocabulary
+from tillroll.llm.tokens import byte_encoding, default_vocabulary, token_ids
 from tillroll.llm.words import raw_bytes, slices
 
 COUNTS = "section int, start long, bytes long, tokens long, crossing long"
@@ -51,7 +51,7 @@ def _counted(batches: Iterator[pa.RecordBatch], vocabulary: str, rule: str) -> I
             data, places = raw_bytes(part.column("text"))
             out: list[tuple[np.ndarray, ...]] = []
             for row, text in enumerate(part.column("text").to_pylist()):
-                ends = np.cumsum(width[encoding.encode(text or "", allowed_special="all")])
+                ends = np.cumsum(width[token_ids(encoding, text)])
                 own = data[places[row]:places[row + 1]]
                 borders = np.unique(np.concatenate([[0], np.flatnonzero(own == 10) + 1, [len(own)]]))
                 sections = max(1, len(borders) - 1)
