@@ -21,6 +21,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.storage import stored
 from tillroll.llm.tiles import linked, tile_pairs, unpacked
 from tillroll.llm.words import joined, raw_bytes, slices, words_of
+from tillroll.operators.joins import join_on_skewed_key
 
 SEED = 42
 QUARTERS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
@@ -147,7 +148,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     labels = connected_components(links)
     groups = different.join(labels, different.bits == labels.node, "left").select(
         "bits", "least", F.coalesce("component", "bits").alias("component"))
-    named = groups.join(groups.groupBy("component").agg(F.min("least").alias("component_id")), "component")
+    named = join_on_skewed_key(groups, groups.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     named = stored(named.select("bits", "component_id"), "groups")
     return prints.join(named, "bits").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
