@@ -14,11 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillroll.llm.vectors import has_direction, matrix
 
 TILE = 4096
+LEANINGS = 1 << 21  # held at once
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -55,10 +57,17 @@ def leanings(vectors: np.ndarray, largest: float | None, is_query: bool, tables:
     return out
 
 
+def _parts(batch: pa.RecordBatch, tables: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the leanings of each part fit in memory, however many dimensions there are."""
+    widest = max(1, pc.max(batch.column("vector").value_lengths()).as_py() or 1)
+    rows = max(1, LEANINGS // (4 * tables * widest))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def _filed(batches: Iterator[pa.RecordBatch], largest: float | None, tables: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, TILE):
-            part = batch.slice(at, TILE)
+        for part in _parts(batch, tables):
             axes = leanings(matrix(part.column("vector")), largest, False, tables)
             bucket = axes.argmax(axis=2) + np.arange(tables) * axes.shape[2]
             places = pa.array(np.arange(0, bucket.size + 1, tables, dtype=np.int32))
@@ -70,8 +79,7 @@ def _filed(batches: Iterator[pa.RecordBatch], largest: float | None, tables: int
 def _probing(batches: Iterator[pa.RecordBatch], largest: float | None, tables: int, held: dict[int, int],
              share: float, least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, TILE):
-            part = batch.slice(at, TILE)
+        for part in _parts(batch, tables):
             axes = leanings(matrix(part.column("vector")), largest, True, tables).reshape(part.num_rows, -1)
             sizes = np.zeros(axes.shape[1], np.int64)
             sizes[list(held)] = list(held.values())
