@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-text shapes of the accepted layouts: 1-2 digit month and day, 4-digit year.
-MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-YMD_SLASH_SHAPE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+YMD_SLASH_SHAPE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 # Layouts tried in order when a feed does not state its date format:
 # (name, whole-text shape, Spark datetime pattern).

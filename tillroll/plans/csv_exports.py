@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import PLAIN_DECIMAL
 from tillroll.plans.warehouse import FEED_OF, STORED_TABLES, classify_rows, default_warehouse, load_tables
 from tillroll.sources.feeds import FEED_COLUMNS
-from tillroll.sources.landing import CUSTOMER_HEADER, named_fields, split_csv_files
-from tillroll.sources.tables import qualified_path, remove_own, write_version
+from tillroll.sources.csv_folders import list_csv_files, read_csv_records
+from tillroll.sources.landing import CUSTOMER_HEADER, named_fields
+from tillroll.sources.tables import remove_own, write_version
 
 # Header of each table's export files -> column of its feed.
 EXPORT_HEADERS = {
@@ -28,22 +29,12 @@ EXPORT_HEADERS = {
     "exchange_rates": {"Date": "rate_date", "Currency": "currency", "Exchange": "exchange"},
     "data_dictionary": {"Table": "table_name", "Field": "field_name", "Description": "description"},
 }
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 # Text pattern of each numeric type of a feed, and the type that the number must fit.
 NUMBER_TEXT = {"int": (WHOLE_NUMBER, "int"), "bigint": (WHOLE_NUMBER, "bigint"),
                "double": (PLAIN_DECIMAL, "decimal(10,4)")}
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below ``folder``: file_name (path below it), exported_at (modification time) and content.
-    Files that can't be read are left out."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").option("ignoreCorruptFiles", "true").load(folder))
-    below = len(qualified_path(spark, folder)) + 2
-    return files.select(F.expr(f"substring(path, {below})").alias("file_name"),
-                        F.col("modificationTime").alias("exported_at"), "content")
-
-
 def export_table(names: Column) -> Column:
     """The stored table whose whole header a file has; NULL if none."""
     return F.coalesce(*[F.when(F.size(F.array_except(F.array(*map(F.lit, header)), names)) == 0, F.lit(table))
@@ -82,15 +73,16 @@ def load_csv_exports(spark: SparkSession, folder: str, warehouse: str | None = N
     rows_stored.
     """
     warehouse = warehouse or default_warehouse(spark, folder, "csv_exports")
-    files = read_export_files(spark, folder)
     # Files are decoded once; the tables and the report come from what is written here.
-    parsed = split_csv_files(files).withColumn("export_table", export_table(F.col("names")))
+    parsed, lines = read_csv_records(spark, folder, f"{warehouse}/_staging")
+    parsed = parsed.withColumn("export_table", export_table(F.col("names")))
     path = write_version(parsed, f"{warehouse}/_staging/export_records", partition_by=["export_table"])
+    remove_own(spark, lines)
     records = spark.read.schema(parsed.schema).parquet(path)
 
     seen = records.select("file_name", "export_table").distinct()
     reason = F.when(F.col("export_table").isNull(), F.lit("no_known_header"))
-    failed = (files.select("file_name").join(seen.withColumn("read", F.lit(True)), "file_name", "left")
+    failed = (list_csv_files(spark, folder).select("file_name").join(seen.withColumn("read", F.lit(True)), "file_name", "left")
               .select("file_name", F.when(F.col("read").isNull(), F.lit("unreadable")).otherwise(reason).alias("reason")))
     write_version(failed.where(F.col("reason").isNotNull()), f"{warehouse}/_quarantine/export_files")
 

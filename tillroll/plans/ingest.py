@@ -45,7 +45,7 @@ def record_rules():
     return [
         ("bad_customer_key", F.col("customer_key").isNull()
          | F.col("customer_key").try_cast("bigint").isNull()
-         | ~F.col("customer_key").rlike(r"^[+-]?[0-9]+$")),
+         | ~F.col("customer_key").rlike(r"^[+-]?[0-9]+\z")),
         *[(f"{c}_length", F.length(c) > n) for c, n in limits.items()],
         ("text_length", long_text),
     ]

@@ -8,6 +8,8 @@ the driver or in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,17 @@ def detect_encoding(content: Column) -> Column:
             .otherwise(F.lit("windows-1252")))
 
 
+def latin_text(content: Column) -> Column:
+    """Text of bytes in windows-1252."""
+    return F.translate(F.decode(content, "ISO-8859-1"), _CP1252_SRC, _CP1252_DST)
+
+
 def decode_content(content: Column, encoding: Column) -> Column:
     """Text of the file in its detected encoding, without a byte order mark."""
     text = (F.when(encoding == "UTF-16", F.decode(content, "UTF-16"))
             .when(encoding == "UTF-8-SIG", F.decode(F.substring(content, 4, 2_147_483_647), "UTF-8"))
             .when(encoding.isin("ascii", "utf-8"), F.decode(content, "UTF-8"))
-            .otherwise(F.translate(F.decode(content, "ISO-8859-1"), _CP1252_SRC, _CP1252_DST)))
+            .otherwise(latin_text(content)))
     return F.regexp_replace(text, "^﻿", "")
 
 
@@ -125,12 +132,17 @@ def decode_csv_files(files: DataFrame, header: dict[str, str] = CUSTOMER_HEADER)
 # Text a spreadsheet-style CSV reader treats as missing (the pandas defaults).
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
                   "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOLEAN_TEXT = ("True", "False", "true", "false", "TRUE", "FALSE")
 
 
-def infer_types(records: DataFrame, columns: list[str]) -> DataFrame:
+def present(value: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The text, or NULL for a missing-value token."""
+    return F.when(~value.isin(*missing), value)
+
+
+def infer_types(records: DataFrame, columns: list[str], missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Per column: the type a spreadsheet-style reader would infer after
     turning missing-value tokens into NULL, and the NULL count.
 
@@ -141,16 +153,15 @@ def infer_types(records: DataFrame, columns: list[str]) -> DataFrame:
     """
     pairs = records.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
-    value = F.when(~F.col("value").isin(*MISSING_TOKENS), F.col("value"))
-    pairs = pairs.select("column_name", value.alias("value"))
-    present = F.col("value").isNotNull()
+    pairs = pairs.select("column_name", present(F.col("value"), missing).alias("value"))
+    known = F.col("value").isNotNull()
     is_int = F.col("value").rlike(INTEGER_TEXT) & F.col("value").try_cast("bigint").isNotNull()
     stats = pairs.groupBy("column_name").agg(
-        F.count_if(~present).alias("null_count"),
-        F.count_if(present).alias("n"),
-        F.count_if(present & is_int).alias("n_int"),
-        F.count_if(present & F.col("value").rlike(NUMBER_TEXT)).alias("n_num"),
-        F.count_if(present & F.col("value").isin(*BOOLEAN_TEXT)).alias("n_bool"))
+        F.count_if(~known).alias("null_count"),
+        F.count_if(known).alias("n"),
+        F.count_if(known & is_int).alias("n_int"),
+        F.count_if(known & F.col("value").rlike(NUMBER_TEXT)).alias("n_num"),
+        F.count_if(known & F.col("value").isin(*BOOLEAN_TEXT)).alias("n_bool"))
     kind = (F.when(F.col("n") == 0, "double").when(F.col("n_int") == F.col("n"), "bigint")
             .when(F.col("n_num") == F.col("n"), "double").when(F.col("n_bool") == F.col("n"), "boolean")
             .otherwise("string"))
