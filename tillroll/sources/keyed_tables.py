@@ -2,7 +2,9 @@
 
 A table is a complete ``version=<id>`` and the ``changes=<id>`` of later
 batches. Readers take the last row per key over both, in the order given by
-the rows' own stamp, so a batch that is applied twice changes nothing.
+the rows' own stamp, so a batch that is applied twice changes nothing. Parts
+are written in the order of their keys, so that a lookup of some keys skips
+the files and row groups that hold none of them.
 :meth:`KeyedTable.compact` writes a new complete version now and then, to keep
 reads short. One job at a time may write to a table.
 """
@@ -13,15 +15,38 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from tillroll.operators.current import latest_per_key
 from tillroll.sources.feeds import ARRIVAL_ORDER
 from tillroll.sources.tables import committed_folders, new_version_id
 
 
+#: A lookup asks the Parquet files for this many ranges of keys at most.
+RANGES = 64
+
+
+def key_ranges(keys: DataFrame, column: str) -> Column:
+    """A condition on ``column`` that holds for all its values in ``keys``, as ranges that a Parquet scan can use.
+
+    Values are counted in cells of equal width, and the widest gaps between filled cells part the ranges.
+    """
+    low, high = keys.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // (16 * RANGES) + 1
+    cells = sorted(r[0] for r in keys.where(F.col(column).isNotNull()).select(
+        F.floor((F.col(column) - low) / width).cast("bigint")).distinct().collect())  # 16 * RANGES + 1 at most
+    gaps = sorted(range(1, len(cells)), key=lambda i: cells[i - 1] - cells[i])[:RANGES - 1]
+    edges = [0, *sorted(gaps), len(cells)]
+    return reduce(Column.__or__, (F.col(column).between(low + cells[a] * width, min(high, low + (cells[b - 1] + 1) * width - 1))
+                                  for a, b in zip(edges, edges[1:])))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """The table in ``folder``. Without ``keys`` it keeps every row it is given."""
@@ -60,7 +85,10 @@ class KeyedTable:
 
     def rows_of(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The current rows of some keys, as they were before the part ``before``."""
-        return self._latest(self._scan(self.parts(before)).join(keys, list(self.keys), "left_semi"))
+        rows = self._scan(self.parts(before))
+        if isinstance(rows.schema[self.keys[0]].dataType, IntegralType):
+            rows = rows.where(key_ranges(keys, self.keys[0]))
+        return self._latest(rows.join(keys, list(self.keys), "left_semi"))
 
     def apply(self, batch: DataFrame, part_id: str | None = None) -> int:
         """Insert or update the rows of a batch; return how many it wrote."""
@@ -77,5 +105,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, part_id: str | None) -> str:
         name = f"{part_id}-{uuid.uuid4().hex[:8]}" if part_id else new_version_id()
+        if self.keys:
+            rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         rows.write.mode("errorifexists").parquet(f"{self.folder}/{kind}={name}")
         return f"{self.folder}/{kind}={name}"
