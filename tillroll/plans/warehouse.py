@@ -198,47 +198,51 @@ def compact_tables(spark: SparkSession, warehouse: str, tables=STORED_TABLES) ->
         keyed_table(spark, warehouse, table).compact()
 
 
-def load_warehouse(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+def load_warehouse(spark: SparkSession, feeds: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
     """Read the six raw feeds, clean, validate, quarantine and upsert them.
 
-    Dimensions load before sales, whose customer and product references are
-    checked against the freshly stored dimensions (a NULL reference passes).
+    Customer and product references of sales are checked against the stored
+    dimensions, those of this load included (a NULL reference passes).
     Rejected rows go to ``<warehouse>/_quarantine/<table>`` with their reason.
+    A ``strict`` load with any rejected row stores nothing.
     Returns one row per stored table: rows_read, rows_rejected, rows_stored
     (distinct accepted keys of this load).
     """
     warehouse = warehouse or default_warehouse(spark, feeds, "load")
-    return load_tables(spark, warehouse, lambda table: classify(spark, feeds, table))
+    return load_tables(spark, warehouse, lambda table: classify(spark, feeds, table), strict)
 
 
-def load_tables(spark: SparkSession, warehouse: str, classified: Callable[[str], DataFrame]) -> DataFrame:
+def load_tables(spark: SparkSession, warehouse: str, classified: Callable[[str], DataFrame],
+                strict: bool = False) -> DataFrame:
     """:func:`load_warehouse` for the classified rows that ``classified`` gives for each stored table."""
     ensure_tables(spark, warehouse)
-    report = []
+    accepted, counts, staged = {}, {}, []
     for table in STORED_TABLES:
         rows = classified(table)
         if table == "sales":
-            rows = _check_references(spark, warehouse, rows)
+            rows = _check_references(spark, warehouse, rows, accepted)
         # Checked once; rejects, accepted rows and counts all come from what is written here.
-        checked_path = write_version(rows, f"{warehouse}/_staging/checked_{table}")
-        checked = spark.read.schema(rows.schema).parquet(checked_path)
+        staged.append(write_version(rows, f"{warehouse}/_staging/checked_{table}"))
+        checked = spark.read.schema(rows.schema).parquet(staged[-1])
         write_version(checked.where(F.col("reason").isNotNull()), f"{warehouse}/_quarantine/{table}")
-        accepted = checked.where(F.col("reason").isNull())
-        n_stored = keyed_table(spark, warehouse, table).apply(accepted)
-        n_read, n_rejected = checked.agg(F.count(F.lit(1)), F.count("reason")).first()
-        remove_own(spark, checked_path)
-        report.append((table, n_read, n_rejected, n_stored))
+        accepted[table] = checked.where(F.col("reason").isNull())
+        counts[table] = tuple(checked.agg(F.count(F.lit(1)), F.count("reason")).first())
+    refused = strict and any(rejected for _, rejected in counts.values())
+    report = [(table, *counts[table], 0 if refused else keyed_table(spark, warehouse, table).apply(rows))
+              for table, rows in accepted.items()]
+    for path in staged:
+        remove_own(spark, path)
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_rejected bigint, "
                                          "rows_stored bigint")
 
 
-def _check_references(spark: SparkSession, warehouse: str, rows: DataFrame) -> DataFrame:
-    """Flag sales lines whose customer or product is not among stored keys."""
+def _check_references(spark: SparkSession, warehouse: str, rows: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+    """Flag sales lines whose customer or product is neither stored nor among the rows ``accepted`` for its table."""
     refs = []
     for name, table, col in (("unknown_customer", "customers", "customer_key"),
                              ("unknown_product", "products", "product_key")):
-        known = stored_table(spark, warehouse, table).select(col, F.lit(True).alias(f"_{col}_known"))
-        rows = join_on_skewed_key(rows, known, col, "left")
+        known = stored_table(spark, warehouse, table).select(col).union(accepted[table].select(col)).distinct()
+        rows = join_on_skewed_key(rows, known.withColumn(f"_{col}_known", F.lit(True)), col, "left")
         refs.append((name, F.col(col).isNotNull() & F.col(f"_{col}_known").isNull()))
     reason = F.coalesce(F.col("reason"), first_failure(refs))
     return rows.withColumn("reason", reason).drop("_customer_key_known", "_product_key_known")
