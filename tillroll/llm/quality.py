@@ -1,8 +1,8 @@
 """Score the quality of documents by co-training on their text and their metadata.
 
 Two classifiers see different sides of a document: one what its text looks
-like, the other where it comes from. In each round, both label the unlabelled
-documents that they are surest of, for the other to learn from. In the end,
+like, the other where it comes from. In each round, both judge all unlabelled
+documents, and label those that they are surest of for the other to learn from. In the end,
 both are calibrated on labelled documents that neither has learnt from, and
 their log odds are combined.
 """
@@ -10,19 +10,26 @@ their log odds are combined.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tillroll.llm.logistic import Logistic, fitted, probability
+from tillroll.llm.storage import stored
+from tillroll.llm.vectors import matrix
 from tillroll.llm.words import gram_codes, slices, word_codes, words_of
+from tillroll.operators.joins import join_on_skewed_key
 
 SOURCES, LANGUAGES = 64, 16
-ROUNDS, STEP = 5, 0.05
+ROUNDS = 5
+
+
+VIEWS = ("text_view", "metadata_view")
+Surest = Callable[[list[Logistic]], list[tuple[np.ndarray, np.ndarray]]]
 
 
 class CoTrained(NamedTuple):
@@ -78,41 +85,73 @@ def _views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             sides = (text_view(part.column("text")), metadata_view(*(part.column(c) for c in ("source", "lang", "size"))))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("quality"), *(pa.array(list(x), pa.list_(pa.float64())) for x in sides)],
-                names=["quality", "text_view", "metadata_view"])
-
-
-def co_trained(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> CoTrained:
-    """Fit both views. ``labels`` are 1, 0, or -1 for unlabelled rows; every fourth labelled row only calibrates."""
-    known = np.flatnonzero(labels >= 0)
-    aside = known[3::4]
-    own = [labels.copy(), labels.copy()]
-    for side in own:
-        side[aside] = -1
-    free = labels < 0
-
-    def fit(view: int) -> Logistic:
-        rows = own[view] >= 0
-        return fitted(views[view][rows], own[view][rows])
-
-    models = [fit(0), fit(1)]
-    shares = [np.mean(labels[known] == label) for label in (0, 1)]
+            lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64()))
+                     for x in sides]
+            yield pa.RecordBatch.from_arrays([part.column("key"), part.column("quality"), *lists], names=["key", "quality", *VIEWS])
+
+
+def _sure(batches: Iterator[pa.RecordBatch], models: list[Logistic], known: list[np.ndarray],
+          wanted: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """The rows of these batches that each view is surest of, for the other one to learn from.
+
+    Of rows that a view can't tell apart, such as copies, one is enough.
+    """
+    kept = {(learner, label): np.zeros(0) for learner in (0, 1) for label in (0, 1)}
+    keys = {group: np.zeros(0, np.int64) for group in kept}
+    for batch in batches:
+        own = batch.column("key").to_numpy()
+        for learner, label in kept:
+            odds = models[1 - learner].log_odds(matrix(batch.column(VIEWS[1 - learner])))
+            doubt = probability(odds if label == 0 else -odds)
+            new = np.flatnonzero((doubt <= 0.05) & ~np.isin(own, known[learner]))
+            every = np.concatenate([keys[learner, label], own[new]])
+            place = np.concatenate([kept[learner, label], np.round(odds if label == 0 else -odds, 9)[new]])
+            kept[learner, label], first = (x[:wanted[label]] for x in np.unique(place, return_index=True))
+            keys[learner, label] = every[first]
+    for (learner, label), place in kept.items():
+        group = [pa.array(np.full(len(place), x, np.int32)) for x in (learner, label)]
+        yield pa.RecordBatch.from_arrays([*group, pa.array(place), pa.array(keys[learner, label])],
+                                         names=["learner", "label", "place", "key"])
+
+
+def co_trained(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, surest: Surest, rounds: int = ROUNDS) -> CoTrained:
+    """Fit both views to labelled rows, of which every fourth only calibrates, and to what ``surest`` adds in each round.
+
+    It gets both models, and returns rows and labels for each view to learn from.
+    """
+    aside = np.arange(len(labels)) % 4 == 3
+    own = [(view[~aside], labels[~aside]) for view in views]
+    models = [fitted(*side) for side in own]
     for _ in range(rounds):
-        for teacher, learner in ((0, 1), (1, 0)):
-            left = np.flatnonzero(free & (own[learner] < 0))
-            odds = models[teacher].log_odds(views[teacher][left])
-            order = np.argsort(odds, kind="stable")
-            # The surest of each label, in the labels' proportion, as far as the teacher is sure at all.
-            for label, surest in ((0, order), (1, order[::-1])):
-                surest = surest[:int(np.ceil(STEP * shares[label] * free.sum()))]
-                sure = probability(odds[surest]) <= 0.05 if label == 0 else probability(odds[surest]) >= 0.95
-                own[learner][left[surest[sure]]] = label
-        models = [fit(0), fit(1)]
+        own = [tuple(map(np.concatenate, zip(side, new, strict=True))) for side, new in zip(own, surest(models), strict=True)]
+        models = [fitted(*side) for side in own]
     odds = np.column_stack([m.log_odds(v[aside]) for m, v in zip(models, views, strict=True)])
     return CoTrained(*models, fitted(odds, labels[aside]))
 
 
+def _surest_of(views: DataFrame, wanted: tuple[int, int]) -> Surest:
+    """Let both models judge all unlabelled rows, and pick for each the rows that the other one is surest of."""
+    free = views.where("quality is null").drop("quality")
+    known = [np.zeros(0, np.int64), np.zeros(0, np.int64)]
+    rank = F.row_number().over(Window.partitionBy("learner", "label").orderBy("place", "key"))
+
+    def surest(models: list[Logistic]) -> list[tuple[np.ndarray, np.ndarray]]:
+        sure = free.mapInArrow(partial(_sure, models=models, known=known, wanted=wanted),
+                               "learner int, label int, place double, key long")
+        one = sure.groupBy("learner", "label", "place").agg(F.min("key").alias("key")).withColumn("rank", rank)
+        picked = one.where(F.col("rank") <= F.when(F.col("label") == 0, wanted[0]).otherwise(wanted[1])).toPandas()
+        rows = free.join(F.broadcast(free.sparkSession.createDataFrame(
+            [(int(k),) for k in picked.key.unique()], "key long")), "key").toPandas().drop_duplicates("key")
+        out = []
+        for learner, view in enumerate(VIEWS):
+            own = picked[picked.learner == learner].merge(rows, on="key").sort_values(["label", "place", "key"])
+            known[learner] = np.concatenate([known[learner], own.key.to_numpy(np.int64)])
+            out.append((np.stack(own[view]) if len(own) else np.zeros((0, len(models[learner].mean))), own.label.to_numpy(int)))
+        return out
+
+    return surest
+
+
 def _scored(batches: Iterator[pa.RecordBatch], model: CoTrained | None, share: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
@@ -126,36 +165,37 @@ def _scored(batches: Iterator[pa.RecordBatch], model: CoTrained | None, share: f
                                              names=["row", "text_score", "metadata_score", "quality_score"])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, step: int = 1_000) -> DataFrame:
     """Add the chance that each document is of good quality.
 
     ``docs`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``;
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown). At
-    most ``sample`` labelled and as many unlabelled documents, drawn by a hash
-    of their ids, are learnt from; all documents are scored, over their whole
-    texts. Adds ``text_score`` and ``metadata_score``, as each view sees it, and
-    ``quality_score``. Nulls count as empty. Where only one label occurs, or
-    fewer than eight rows have either, every document gets the share of good
-    ones, or 1 without any label, and neither view has a score.
+    most ``sample`` labelled documents, drawn by a hash of their ids, are learnt
+    from. In each round, all unlabelled documents are judged, and each view
+    learns from the ``step`` ones that the other is surest of, in the labels'
+    proportion. All documents are scored, over their whole texts. Adds
+    ``text_score`` and ``metadata_score``, as each view sees it, and
+    ``quality_score``. Nulls count as empty, and equal rows are scored alike.
+    Where only one label occurs, or fewer than eight rows have either, every
+    document gets the share of good ones, or 1 without any label, and neither
+    view has a score.
     """
     ours = ("text_score", "metadata_score", "quality_score")
     sides = (F.col("text"), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
              F.col("n_chars").cast("double").alias("size"))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    ids = docs.select("doc_id").join(known, "doc_id", "left").withColumn("draw", F.xxhash64("doc_id"))
-    drawn = [ids.where(which).orderBy("draw", "doc_id").limit(sample) for which in ("quality is not null", "quality is null")]
-    picked = F.broadcast(drawn[0].union(drawn[1]).select("doc_id", "quality").distinct())  # 2 * sample rows at most
-    learnt = (docs.join(picked, "doc_id").select("quality", *sides)
-              .mapInArrow(_views, "quality int, text_view array<double>, metadata_view array<double>").toPandas())
-    marks = learnt.quality.fillna(-1).to_numpy(int)
-    good, bad = (marks == 1).sum(), (marks == 0).sum()
+    views = docs.select(F.xxhash64("doc_id").alias("key"), F.lit(None).cast("int").alias("quality"), *sides).mapInArrow(
+        _views, "key long, quality int, text_view array<double>, metadata_view array<double>").drop("quality")
+    views = stored(join_on_skewed_key(views, known.select(F.xxhash64("doc_id").alias("key"), "quality"), "key", "left"),
+                   "document-views")
+    learnt = views.where("quality is not null").orderBy("key", *VIEWS).limit(sample).toPandas()
+    marks = learnt.quality.to_numpy(int)
+    good, bad = int((marks == 1).sum()), int((marks == 0).sum())
+    share = good / (good + bad) if good + bad else 1.0
     model = None
     if min(good, bad) >= 8:
-        # Rows come in any order; sorting them makes reruns agree.
-        order = np.lexsort((*np.stack(learnt.metadata_view).T[-2:], *np.stack(learnt.text_view).T, marks))
-        views = tuple(np.stack(learnt[c])[order] for c in ("text_view", "metadata_view"))
-        model = co_trained(views, marks[order])
-    share = good / (good + bad) if good + bad else 1.0
+        wanted = (int(np.ceil(step * (1 - share))), int(np.ceil(step * share)))
+        model = co_trained(tuple(np.stack(learnt[c]) for c in VIEWS), marks, _surest_of(views, wanted))
     others = [c for c in docs.columns if c not in ours]
     rows = docs.select(F.struct(*others).alias("row"), *sides)
     scored = rows.mapInArrow(partial(_scored, model=model, share=float(share)),
