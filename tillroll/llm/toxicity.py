@@ -6,8 +6,11 @@ counts: in how many documents of the whole corpus a word occurs, of any label
 or none. A document's score is the difference of its log likelihoods by both
 models, per word.
 
-All counts are tables, joined to the documents that hold the expressions. A
-filter of fixed size keeps expressions out of that join that say nothing.
+Only what some toxic text holds can speak for or against toxicity; anything
+else counts alike for both classes. So toxic texts, which are few, are counted
+first, and of all others only expressions found there. All counts are tables,
+joined to the documents that hold the expressions. Filters of fixed size keep
+expressions out of shuffles that say nothing.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from tillroll.llm.words import gram_codes, slices, word_codes, words_of
 from tillroll.operators.joins import join_on_skewed_key
 
 ERRORS, LEAST = 3, 5
+NUMBERS = ("spread", "toxic", "ordinary")
+CODED_BYTES = 1 << 18  # coding takes some fifty times the text in memory
 #: Places in a filter, and how many of them one row of its table holds.
 BITS, ROW_BITS = 1 << 26, 1 << 15
+EVERYTHING = np.full(BITS // 8, 255, np.uint8)
 #: Letters make words; case, digits and marks don't matter.
 NOT_LETTERS = np.ones(256, dtype=bool)
 NOT_LETTERS[65:91] = NOT_LETTERS[97:123] = NOT_LETTERS[128:] = False
@@ -37,7 +43,7 @@ LOWER[65:91] += 32
 def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes of all words, of each word with the next one, and each text's first word."""
     codes, pairs, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
-    for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+    for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", CODED_BYTES):
         words = words_of(part.column("text"), NOT_LETTERS)
         codes.append(word_codes(words._replace(data=LOWER[words.data])))
         pairs.append(np.resize(gram_codes(codes[-1], 2), len(codes[-1])))  # the last word has no next one
@@ -62,30 +68,35 @@ def _per_text(codes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[new], np.diff(np.append(np.flatnonzero(new), len(codes)))
 
 
-def _counted(batches: Iterator[pa.RecordBatch], labelled: bool) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word occurs, or in how many of each class each word and pair does.
+def _counted(batches: Iterator[pa.RecordBatch], column: str, pairs: bool, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word and, if asked for, each pair occurs that the filter lets through.
 
-    A pair comes with its second word, and a word with itself.
+    A pair comes with its second word, and a word with itself. A last row
+    without a code counts all words, whatever the filter says.
     """
+    total = 0
     for batch in batches:
         for part in slices(batch, "text"):
-            codes, pairs, first = _codes(part.column("text"))
+            codes, grams, first = _codes(part.column("text"))
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            begin = _inner(first, len(codes))
-            toxic = part.column("toxic").to_numpy() if labelled else None
-            kinds = [(codes, codes, text), (pairs[begin], codes[begin + 1], text[begin])]
-            for code, word, holder in kinds if labelled else kinds[:1]:
-                at, _ = _per_text(code, holder)
-                if not len(at):
-                    continue
-                new = np.flatnonzero(np.append(True, code[at][1:] != code[at][:-1]))
-                texts = np.diff(np.append(new, len(at)))
-                none = np.zeros(len(new), np.int64)
-                bad = np.add.reduceat(toxic[holder[at]].astype(np.int64), new) if labelled else none
-                columns = (none, bad, texts - bad) if labelled else (texts, none, none)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.view(np.int64)) for x in (code[at][new], word[at][new], *columns)],
-                    names=["code", "word", "spread", "toxic", "ordinary"])
+            at, _ = _per_text(codes, text)
+            total += len(at)
+            begin = _inner(first, len(codes)) if pairs else np.zeros(0, np.int64)
+            code, word = np.concatenate([codes, grams[begin]]), np.concatenate([codes, codes[begin + 1]])
+            holder = np.concatenate([text, text[begin]])
+            some = _may_hold(bits, code)
+            code, word, holder = code[some], word[some], holder[some]
+            at, _ = _per_text(code, holder)
+            new = np.flatnonzero(np.append(True, code[at][1:] != code[at][:-1])) if len(at) else at
+            yield _counts(column, code[at][new].view(np.int64), word[at][new].view(np.int64), np.diff(np.append(new, len(at))))
+    yield _counts(column, [None], [None], [total])
+
+
+def _counts(column: str, *values: object) -> pa.RecordBatch:
+    code, word, texts = (pa.array(x, pa.int64()) for x in values)
+    none = pa.array(np.zeros(len(texts), np.int64))
+    return pa.RecordBatch.from_arrays([code, word, *(texts if c == column else none for c in NUMBERS)],
+                                      names=["code", "word", *NUMBERS])
 
 
 def _filter_of(codes: DataFrame) -> np.ndarray:
@@ -153,7 +164,7 @@ def _with_ratio(counts: DataFrame, totals: dict[str, int], toxic: Column | None
     """
     own = {"toxic": F.lit(0), "ordinary": F.lit(0)} if toxic is None else {"toxic": toxic, "ordinary": 1 - toxic}
     total = {k: F.lit(float(totals[k])) - (0 if different is None else own[k] * different) for k in own}
-    shared = (F.col("spread") + 1) / F.lit(float(totals["spread"]))
+    shared = F.col("spread") / F.lit(float(totals["spread"]))
     texts = F.col("toxic") + F.col("ordinary") - own["toxic"] - own["ordinary"]
     # In steps, so that each value is computed once.
     counts = counts.withColumns({f"due_{k}": total[k] * shared for k in own})
@@ -163,7 +174,8 @@ def _with_ratio(counts: DataFrame, totals: dict[str, int], toxic: Column | None
         f"share_{k}": texts * F.col(f"lower_{k}") / (F.col("lower_toxic") + F.col("lower_ordinary")) for k in own})
     counts = counts.withColumns({f"pair_{k}": _discounted(F.col(k) - own[k], F.col(f"share_{k}")) for k in own})
     of_word = F.log(F.col("lower_toxic") / F.col("lower_ordinary"))
-    return counts.withColumn("ratio", F.when(texts < 2, 0.0).when(
+    silent = (texts < 2) | (F.col("toxic") - own["toxic"] < 1)
+    return counts.withColumn("ratio", F.when(silent, 0.0).when(
         F.col("code") == F.col("word"), of_word - F.log(total["toxic"] / total["ordinary"])).otherwise(
         F.log(F.col("pair_toxic") / F.col("pair_ordinary")) - of_word))
 
@@ -207,31 +219,38 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     if min(found.get(1, 0), found.get(0, 0)) < LEAST:
         return texts.select(F.col("id").alias(id_col), F.lit(float(share)).alias("score"))
 
-    # Only texts that may have a label are shuffled to meet it.
-    bits = _filter_of(known.select(F.xxhash64("id").alias("code")))
-    learnt = (texts.select("id", "text", F.xxhash64("id").alias("code"))
-              .mapInArrow(partial(_among, bits=bits), f"id {kind}, text string").join(known, "id").select("text", "toxic"))
-    numbers = ("spread", "toxic", "ordinary")
-    schema = "code long, word long, spread long, toxic long, ordinary long"
+    def counted(texts: DataFrame, column: str, bits: np.ndarray) -> DataFrame:
+        return texts.select("text").mapInArrow(
+            partial(_counted, column=column, pairs=column != "spread", bits=bits),
+            f"code long, word long, {', '.join(f'{c} long' for c in NUMBERS)}")
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("code", "word").agg(*(F.sum(c).alias(c) for c in NUMBERS))
+
+    def labelled(toxic: int) -> DataFrame:
+        """Only texts that may have the label are shuffled to meet it."""
+        some = known.where(F.col("toxic") == toxic)
+        bits = _filter_of(some.select(F.xxhash64("id").alias("code")))
+        return (texts.select("id", "text", F.xxhash64("id").alias("code"))
+                .mapInArrow(partial(_among, bits=bits), f"id {kind}, text string").join(some, "id"))
+
+    bad = stored(summed(counted(labelled(1), "toxic", EVERYTHING)), "toxic-counts")
+    bits = _filter_of(bad.where("code is not null").select("code"))
     counts = stored(
-        texts.select("text").mapInArrow(partial(_counted, labelled=False), schema)
-        .union(learnt.mapInArrow(partial(_counted, labelled=True), schema))
-        .groupBy("code", "word").agg(*(F.sum(c).alias(c) for c in numbers))
-        # A pair in a single text never differs from its backoff.
-        .where("code = word or toxic + ordinary > 1"), "toxicity-counts")
-    words = counts.where("code = word")
-    totals = words.agg(F.sum(F.col("spread") + 1).alias("spread"), F.sum("toxic").alias("toxic"),
-                       F.sum("ordinary").alias("ordinary")).first().asDict()
-    of_word = words.where("toxic + ordinary > 1").select(
+        summed(bad.union(counted(texts, "spread", bits)).union(counted(labelled(0), "ordinary", bits)))
+        .where("code is null or toxic > 0 and toxic + ordinary > 1"), "toxicity-counts")
+    every = counts.where("code is null").first()
+    totals = {c: max(1, every[c]) for c in NUMBERS}
+    of_word = counts.where("code = word").select(
         "word", "spread", F.col("toxic").alias("word_toxic"), F.col("ordinary").alias("word_ordinary"))
-    known = stored(join_on_skewed_key(counts.where("toxic + ordinary > 1").drop("spread"), of_word, "word"),
+    known = stored(join_on_skewed_key(counts.where("code is not null").drop("spread"), of_word, "word"),
                    "toxicity-expressions")
 
     said = "row long, code long, times long, words long, different long, copies long"
     row = F.xxhash64("id", "text").alias("row")
     # The scale is fitted to texts as if the models hadn't seen them.
-    every = np.full(BITS // 8, 255, np.uint8)
-    tried = tried.select(F.col("toxic").alias("tag"), row, "text").mapInArrow(partial(_said, bits=every), f"tag int, {said}")
+    tried = tried.select(F.col("toxic").alias("tag"), row, "text").mapInArrow(
+        partial(_said, bits=_filter_of(known)), f"tag int, {said}")
     unseen = _per_word(_with_ratio(join_on_skewed_key(tried, known, "code", "left"), totals, F.col("tag"), F.col("different"))
                        ).orderBy("row", "tag").toPandas()
     toxic = unseen.tag.to_numpy(float)
