@@ -13,8 +13,10 @@ sentencepiece library, and each text tells whether both agree.
 from __future__ import annotations
 
 import heapq
+import itertools
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,7 +28,8 @@ from sentencepiece import SentencePieceProcessor
 from tillroll.llm.words import slices
 
 GAP = "▁"
-MOST_PARTS = 1 << 19
+MOST_PARTS = 1 << 20
+SHORT, NEVER = 40, float("inf")
 
 
 def default_model() -> str:
@@ -34,21 +37,14 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def merged(text: str, scores: dict[str, float]) -> list[str]:
-    """Merge neighbouring symbols in the order of their pieces' scores until no pair forms a piece."""
-    symbols = list(text)
-    count = len(symbols)
-    before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-    agenda: list[tuple[float, int, int, int]] = []
-
-    def consider(left: int, right: int) -> None:
-        if left >= 0 and right < count:
-            score = scores.get(symbols[left] + symbols[right])
-            if score is not None:
-                heapq.heappush(agenda, (-score, left, right, len(symbols[left]) + len(symbols[right])))
-
-    for place in range(1, count):
-        consider(place - 1, place)
+def merged(text: str, cost: dict[str, float]) -> list[str]:
+    """Merge neighbouring symbols that form a piece, the cheapest piece first, until no pair forms one."""
+    if len(text) <= SHORT:
+        return _merged_short(text, cost)
+    symbols, count = [*text], len(text)
+    before, after = [*range(-1, count)], [*range(1, count + 1)]
+    agenda = [(price, at, at + 1, 2) for at in range(count - 1) if (price := cost.get(text[at:at + 2])) is not None]
+    heapq.heapify(agenda)
     while agenda:
         _, left, right, size = heapq.heappop(agenda)
         # A symbol that has merged since has another length, or none.
@@ -57,13 +53,30 @@ def merged(text: str, scores: dict[str, float]) -> list[str]:
         symbols[left] += symbols[right]
         symbols[right] = ""
         after[left] = after[right]
-        if after[left] < count:
-            before[after[left]] = left
-        consider(before[left], left)
-        consider(left, after[left])
+        before[after[left]] = left
+        for a, b in ((before[left], left), (left, after[left])):
+            if a >= 0 and b < count:
+                piece = symbols[a] + symbols[b]
+                if (price := cost.get(piece)) is not None:
+                    heapq.heappush(agenda, (price, a, b, len(piece)))
     return [s for s in symbols if s]
 
 
+def _merged_short(text: str, cost: dict[str, float]) -> list[str]:
+    """:func:`merged` with the agenda as a plain list, in the order of the text, which is faster for few symbols."""
+    symbols, find = [*text], cost.get
+    agenda = [find(text[at:at + 2], NEVER) for at in range(len(text) - 1)]
+    while agenda and (cheapest := min(agenda)) < NEVER:
+        at = agenda.index(cheapest)
+        symbols[at] += symbols.pop(at + 1)
+        del agenda[at]
+        if at:
+            agenda[at - 1] = find(symbols[at - 1] + symbols[at], NEVER)
+        if at < len(agenda):
+            agenda[at] = find(symbols[at] + symbols[at + 1], NEVER)
+    return symbols
+
+
 class PieceEncoder(dict):
     """Maps parts of texts to their ids, as 32-bit numbers end to end. Parts met before are remembered."""
 
@@ -72,12 +85,13 @@ class PieceEncoder(dict):
         spelt = {model.id_to_piece(i): i for i in size if model.is_byte(i)}
         if len(spelt) != 256 or any(model.is_unused(i) for i in size):
             raise ValueError("the vocabulary must have a piece for each byte, and no unused ones")
-        self._ids = {model.id_to_piece(i): i for i in size
-                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        self._bytes = [spelt[f"<0x{value:02X}>"] for value in range(256)]
-        self._scores = {piece: model.get_score(i) for piece, i in self._ids.items()}
+        ids = {model.id_to_piece(i): i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        self._ids = {piece: struct.pack("<i", i) for piece, i in ids.items()}
+        self._bytes = [struct.pack("<i", spelt[f"<0x{value:02X}>"]) for value in range(256)]
+        self._cost = {piece: -model.get_score(i) for piece, i in ids.items()}
         self._normalized = model.normalize
-        joining = {c for piece in self._ids if len(piece) > 1 for c in piece}
+        self._neighbours = {piece[at:at + 2] for piece in self._ids for at in range(len(piece) - 1)}
+        joining = set().union(*self._neighbours)
         if any(GAP in piece.lstrip(GAP) for piece in self._ids):
             self._parts = re.compile(r"(?s).+")
         else:
@@ -85,11 +99,13 @@ class PieceEncoder(dict):
             self._parts = re.compile(f"(?s){GAP}*[{letters}]+|{GAP}+|.")
 
     def __missing__(self, part: str) -> bytes:
-        ids: list[int] = []
-        for piece in merged(part, self._scores):
-            known = self._ids.get(piece)
-            ids += [self._bytes[b] for b in piece.encode()] if known is None else [known]
-        out = np.array(ids, np.int32).tobytes()
+        cuts = [0, *(at for at in range(1, len(part)) if part[at - 1:at + 1] not in self._neighbours), len(part)]
+        if len(cuts) > 2:
+            out = b"".join([self[part[a:b]] for a, b in itertools.pairwise(cuts)])
+        else:
+            known = self._ids.get
+            out = b"".join([known(piece) or b"".join([self._bytes[b] for b in piece.encode()])
+                            for piece in merged(part, self._cost)])
         if len(part) <= 64:
             if len(self) >= MOST_PARTS:
                 self.clear()
