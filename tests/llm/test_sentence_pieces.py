@@ -14,7 +14,8 @@ def test_ids_of_random_texts_equal_the_library():
     encoder, rng = PieceEncoder(model), random.Random(1)
     letters = ["abcé  ▁\n\t.,;(){}01ß中文한🧪<s>/", "".join(map(chr, range(1, 0x3000)))]
     texts = ["".join(rng.choices(rng.choice(letters), k=rng.randint(1, 60))) for _ in range(4000)]
-    assert [encoder.encode(t).tolist() for t in texts] == model.encode(texts)
+    for some in (texts, ["", "aaaa " * 9], [""]):
+        assert [ids.tolist() for ids in encoder.encode(some)] == model.encode(some)
 
 
 def test_documents_with_odd_rows(spark, tmp_path):

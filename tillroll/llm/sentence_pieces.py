@@ -17,6 +17,7 @@ import itertools
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,7 +30,7 @@ from tillroll.llm.words import slices
 
 GAP = "▁"
 MOST_PARTS = 1 << 20
-SHORT, NEVER = 40, float("inf")
+LONGEST, AT_ONCE = 64, 4096
 
 
 def default_model() -> str:
@@ -39,8 +40,6 @@ def default_model() -> str:
 
 def merged(text: str, cost: dict[str, float]) -> list[str]:
     """Merge neighbouring symbols that form a piece, the cheapest piece first, until no pair forms one."""
-    if len(text) <= SHORT:
-        return _merged_short(text, cost)
     symbols, count = [*text], len(text)
     before, after = [*range(-1, count)], [*range(1, count + 1)]
     agenda = [(price, at, at + 1, 2) for at in range(count - 1) if (price := cost.get(text[at:at + 2])) is not None]
@@ -62,19 +61,58 @@ def merged(text: str, cost: dict[str, float]) -> list[str]:
     return [s for s in symbols if s]
 
 
-def _merged_short(text: str, cost: dict[str, float]) -> list[str]:
-    """:func:`merged` with the agenda as a plain list, in the order of the text, which is faster for few symbols."""
-    symbols, find = [*text], cost.get
-    agenda = [find(text[at:at + 2], NEVER) for at in range(len(text) - 1)]
-    while agenda and (cheapest := min(agenda)) < NEVER:
-        at = agenda.index(cheapest)
-        symbols[at] += symbols.pop(at + 1)
-        del agenda[at]
-        if at:
-            agenda[at - 1] = find(symbols[at - 1] + symbols[at], NEVER)
-        if at < len(agenda):
-            agenda[at] = find(symbols[at] + symbols[at + 1], NEVER)
-    return symbols
+class PairTable:
+    """What each pair of neighbouring pieces merges into, and at what cost, for many short parts at once."""
+
+    def __init__(self, ids: dict[str, int], cost: dict[str, float]) -> None:
+        self.none = max(ids.values()) + 1
+        found = sorted((ids[piece[:at]] * (self.none + 1) + ids[piece[at:]], i, cost[piece]) for piece, i in ids.items()
+                       for at in range(1, len(piece)) if piece[:at] in ids and piece[at:] in ids)
+        keys, whole, price = zip(*found, (np.iinfo(np.int64).max, self.none, np.inf), strict=True)
+        self._keys, self._whole, self._price = np.array(keys, np.int64), np.array(whole, np.int64), np.array(price)
+        self._single = np.full(sys.maxunicode + 1, self.none, np.int64)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self._single[ord(piece)] = i
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left * (self.none + 1) + right
+        at = np.searchsorted(self._keys, key)
+        return np.where(self._keys[at] == key, at, len(self._keys) - 1)
+
+    def merge(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of each part all of whose characters are pieces.
+
+        A row of the agenda holds the cost of each pair of one part. In each
+        step every part merges its cheapest pair, the leftmost of equals.
+        """
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        places = np.arange(sizes.max() + 2)
+        inside = (places > 0) & (places <= sizes[:, None])
+        symbols = np.full(inside.shape, self.none)
+        symbols[inside] = self._single[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
+        known = (symbols < self.none).sum(axis=1) == sizes
+        before, after = (np.tile(places + step, (len(parts), 1)) for step in (-1, 1))
+        agenda = np.full(inside.shape, np.inf)
+        agenda[:, :-1] = self._price[self._find(symbols[:, :-1], symbols[:, 1:])]
+        rows = np.arange(len(parts))
+        while len(rows):
+            left = agenda[rows].argmin(axis=1)
+            more = agenda[rows, left] < np.inf
+            rows, left = rows[more], left[more]
+            right = after[rows, left]
+            symbols[rows, left] = self._whole[self._find(symbols[rows, left], symbols[rows, right])]
+            symbols[rows, right], agenda[rows, right] = self.none, np.inf
+            following, previous = after[rows, right], before[rows, left]
+            after[rows, left], before[rows, following] = following, left
+            agenda[rows, left] = self._price[self._find(symbols[rows, left], symbols[rows, following])]
+            agenda[rows, previous] = self._price[self._find(symbols[rows, previous], symbols[rows, left])]
+        left = symbols < self.none
+        ends = 4 * np.cumsum(left.sum(axis=1))
+        ids = symbols[left].astype("<i4").tobytes()
+        for part, whole, start, end in zip(parts, known.tolist(), [0, *ends.tolist()], ends.tolist(), strict=False):
+            if whole:
+                yield part, ids[start:end]
 
 
 class PieceEncoder(dict):
@@ -89,6 +127,7 @@ class PieceEncoder(dict):
         self._ids = {piece: struct.pack("<i", i) for piece, i in ids.items()}
         self._bytes = [struct.pack("<i", spelt[f"<0x{value:02X}>"]) for value in range(256)]
         self._cost = {piece: -model.get_score(i) for piece, i in ids.items()}
+        self._pairs = PairTable(ids, self._cost)
         self._normalized = model.normalize
         self._neighbours = {piece[at:at + 2] for piece in self._ids for at in range(len(piece) - 1)}
         joining = set().union(*self._neighbours)
@@ -106,14 +145,21 @@ class PieceEncoder(dict):
             known = self._ids.get
             out = b"".join([known(piece) or b"".join([self._bytes[b] for b in piece.encode()])
                             for piece in merged(part, self._cost)])
-        if len(part) <= 64:
+        if len(part) <= LONGEST:
             if len(self) >= MOST_PARTS:
                 self.clear()
             self[part] = out
         return out
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self._parts.findall(self._normalized(text)))), np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. Parts not met before are worked out together."""
+        cut = [self._parts.findall(text) for text in self._normalized(texts)]
+        if len(self) >= MOST_PARTS:
+            self.clear()
+        new = sorted((part for part in set().union(*cut) - self.keys() if 1 < len(part) <= LONGEST), key=len)
+        for start in range(0, len(new), AT_ONCE):
+            self.update(self._pairs.merge(new[start:start + AT_ONCE]))
+        return [np.frombuffer(b"".join(map(self.__getitem__, parts)), np.int32) for parts in cut]
 
 
 _ENCODERS: dict[str, tuple[SentencePieceProcessor, PieceEncoder]] = {}
@@ -133,7 +179,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.Rec
     for batch in batches:
         for part in slices(batch, "text"):
             texts = [text or "" for text in part.column("text").to_pylist()]
-            ids = [encoder.encode(text) for text in texts]
+            ids = encoder.encode(texts)
             lists = [x.tolist() for x in ids]
             agrees = [own == other for own, other in zip(lists, library.encode(texts, num_threads=1), strict=True)]
             places = np.cumsum([0, *map(len, ids)]).astype(np.int32)
