@@ -188,7 +188,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 20_000, step
         _views, "key long, quality int, text_view array<double>, metadata_view array<double>").drop("quality")
     views = stored(join_on_skewed_key(views, known.select(F.xxhash64("doc_id").alias("key"), "quality"), "key", "left"),
                    "document-views")
-    learnt = views.where("quality is not null").orderBy("key", *VIEWS).limit(sample).toPandas()
+    labelled = views.where("quality is not null")
+    # Every task sends its first rows to the driver. With the last key found first, these are the sample and no more.
+    last = labelled.select("key").orderBy("key").limit(sample).agg(F.max("key")).first()[0]
+    learnt = labelled.where(F.col("key") <= F.lit(last)).orderBy("key", *VIEWS).limit(sample).toPandas()
     marks = learnt.quality.to_numpy(int)
     good, bad = int((marks == 1).sum()), int((marks == 0).sum())
     share = good / (good + bad) if good + bad else 1.0
