@@ -83,6 +83,17 @@ def test_links_equal_brute_force(spark, vectors, tile):
     assert got == {i: (len(links.get(i, ())), group[i], group[i] == i) for i in group}
 
 
+def test_vectors_are_stored_once_and_compared_without_a_shuffle(spark, vectors, capsys):
+    frame = spark.createDataFrame([(i, v, x) for i, v, x in vectors if usable(v) and x is not None],
+                                  "id long, vector array<float>, label int")
+    tiles = embedding_dedup.vector_tiles(frame.union(frame), tile=5)
+    assert tiles.selectExpr("sum(size(ids))", "sum(aggregate(members, 0L, (a, b) -> a + b))").first() == (
+        frame.select("label", "vector").distinct().count(), 2 * frame.count())
+    embedding_dedup.tiles_to_compare(tiles).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("lengths", [False, True])
 def test_nearest_rows_are_found(spark, vectors, lengths):
     rows = [(i, [x * (1 + i % 5) for x in v] if lengths and usable(v) else v, x) for i, v, x in vectors]

@@ -1,10 +1,9 @@
-"""Link embeddings with a high cosine by joining them in low-dimensional blocks.
+"""Link embeddings with a high cosine by comparing tiles of vectors of the same label.
 
-Two unit vectors with cosine c are at a squared distance of 2 - 2c. Rotated and
-cut into blocks, they can't exceed their share of that distance in every block:
-in at least one, they are within the share that is due to its dimensions. So
-each block is joined by range, on cells along its first axis and then on the
-distance in the block, and what any block finds is verified on the originals.
+Equal vectors are first brought down to one. The others are stored in tiles, each
+once, and every task reads the tiles that it compares from there. So the number
+of comparisons grows with the square of a label's vectors, but what is shuffled
+and stored grows with the vectors only.
 """
 
 from __future__ import annotations
@@ -14,77 +13,83 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import stored
-from tillroll.llm.tiles import linked, tile_pairs, unpacked
-from tillroll.llm.vectors import has_direction, matrix, vector_column
+from tillroll.llm.tiles import linked
+from tillroll.llm.vectors import has_direction, matrix
 
-#: Rotated numbers are rounded to 32 bits; this covers what that does to a squared distance.
-ROUNDING = 1e-6
+#: Products of unit vectors in 32 bits are at most this far from the exact ones.
+ROUNDING = 1e-4
 
 
-def _rotation(dimensions: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(dimensions).normal(size=(dimensions, dimensions)))[0]
+def _tiles(batches: Iterator[pa.RecordBatch], tile: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by label and size, with up to ``tile`` neighbours of one label and size in a row."""
+    for batch in batches:
+        changes = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+                   for column in (batch.column("label"), batch.column("size"))]
+        runs = np.concatenate([[0], np.nonzero(changes[0] | changes[1])[0] + 1, [len(batch)]])
+        begins = np.concatenate([np.arange(a, b, tile) for a, b in zip(runs[:-1], runs[1:], strict=True)])
+        places = pa.array(np.append(begins, len(batch)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(places, batch.column(c)) for c in ("id", "members", "vector")]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(begins)) for c in ("label", "size")), *lists],
+                                         names=["label", "size", "ids", "members", "vectors"])
+
+
+def vector_tiles(vectors: DataFrame, tile: int) -> DataFrame:
+    """Store each different vector of a label once, with its smallest id and its number of copies (``members``)."""
+    different = vectors.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("members"))
+    kind = different.schema["label"].dataType.simpleString()
+    tiles = different.withColumn("size", F.size("vector")).sortWithinPartitions("label", "size").mapInArrow(
+        partial(_tiles, tile=tile),
+        f"label {kind}, size int, ids array<long>, members array<long>, vectors array<array<float>>")
+    return stored(tiles.withColumn("tile", F.monotonically_increasing_id()), "vector-tiles")
 
 
-def block_budgets(dimensions: int, blocks: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Where blocks begin and the last one ends, and the squared distance due to each."""
-    edges = np.linspace(0, dimensions, min(blocks, dimensions) + 1).astype(int)
-    return edges, (2 - 2 * cosine) * np.diff(edges) / dimensions + ROUNDING
+def tiles_to_compare(tiles: DataFrame) -> DataFrame:
+    """Each pair of tiles of the same label and size once, as ``a`` and ``b``, without a shuffle of their vectors."""
+    a, b = (tiles.select(F.struct("*").alias(side)) for side in "ab")
+    alike = (F.col("a.label") == F.col("b.label")) & (F.col("a.size") == F.col("b.size"))
+    return a.join(b.hint("shuffle_replicate_nl"), alike & (F.col("a.tile") <= F.col("b.tile"))).select("a", "b")
 
 
-def _rotated(batches: Iterator[pa.RecordBatch], blocks: int, cosine: float) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """Of each linked vector: the vectors it is linked to in a pair of tiles, and one that stands for its group."""
     for batch in batches:
-        size = batch.column("vector").value_lengths().to_numpy()
-        for dimensions in np.unique(size):
-            part = batch.filter(pa.array(size == dimensions))
-            rows = matrix(part.column("vector"))
-            rows = rows / np.abs(rows).max(axis=1, keepdims=True)
-            rows = (rows / np.linalg.norm(rows, axis=1, keepdims=True)) @ _rotation(dimensions)
-            rows = rows.astype(np.float32)
-            edges, budget = block_budgets(dimensions, blocks, cosine)
-            cells = np.floor(rows[:, edges[:-1]].astype(np.float64) / np.sqrt(budget)).astype(np.int64)
-            places = pa.array(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, vector_column(rows), pa.ListArray.from_arrays(places, pa.array(cells.ravel()))],
-                names=[*part.schema.names, "rotated", "cells"])
-
-
-def _linked(group: pa.Table, blocks: int, cosine: float) -> pa.Table:
-    """Of each linked vector: the vectors it is linked to in this pair of tiles, and one that stands for its group."""
-    block = group.column("tile_pair")[0].as_py()["a"]["block"]
-    rows, left, others = unpacked(group)
-    ids, members = rows["id"].to_numpy(), rows["members"].to_numpy()
-    vectors, rotated = matrix(rows["vector"]), matrix(rows["rotated"])
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    norms = np.sqrt((vectors * vectors).sum(axis=1))
-    edges, budget = block_budgets(rotated.shape[1], blocks, cosine)
-    own = rotated[:, edges[block]:edges[block + 1]]
-    squares = (own * own).sum(axis=1)
-    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for at in range(0, len(left), 64):
-        some = left[at:at + 64]
-        apart = squares[some, None] + squares[others] - 2 * own[some] @ own[others].T
-        a, b = np.nonzero(apart <= budget[block] + ROUNDING)
-        a, b = some[a], others[b]
-        a, b = a[a < b], b[a < b]
-        # A pair counts in the first block that finds it.
-        within = np.add.reduceat((rotated[a] - rotated[b]) ** 2, edges[:-1], axis=1) <= budget
-        mine = within[:, block] & ~within[:, :block].any(axis=1)
-        a, b = a[mine], b[mine]
-        near = (vectors[a] * vectors[b]).sum(axis=1) / (norms[a] * norms[b]) >= cosine
-        a, b = a[near], b[near]
-        np.add.at(links, a, members[b])
-        np.add.at(links, b, members[a])
-        roots = linked(roots, a, b)
-    found = links > 0
-    return pa.table({"id": ids[found], "links": links[found], "root": ids[roots[found]]})
+        for i in range(len(batch)):
+            sides = [dict(zip(tile.type.names, tile.flatten(), strict=True))
+                     for tile in (batch.column(side).slice(i, 1) for side in "ab")]
+            alone = sides[0]["tile"] == sides[1]["tile"]
+            sides = sides[:1] if alone else sides
+            ids, members = (np.concatenate([side[c].flatten().to_numpy() for side in sides]) for c in ("ids", "members"))
+            vectors = np.concatenate([matrix(side["vectors"].flatten()) for side in sides])
+            vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+            norms = np.sqrt((vectors * vectors).sum(axis=1))
+            units = (vectors / norms[:, None]).astype(np.float32)
+            lefts = len(sides[0]["ids"].flatten())
+            first = 0 if alone else lefts
+            links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+            for at in range(0, lefts, 64):
+                near = units[at:min(at + 64, lefts)] @ units[first:].T
+                a, b = np.nonzero(near >= cosine - ROUNDING)
+                sure = near[a, b] >= cosine + ROUNDING
+                a, b = a + at, b + first
+                x, y = a[~sure], b[~sure]
+                sure[~sure] = (vectors[x] * vectors[y]).sum(axis=1) / (norms[x] * norms[y]) >= cosine
+                sure &= a < b
+                a, b = a[sure], b[sure]
+                np.add.at(links, a, members[b])
+                np.add.at(links, b, members[a])
+                roots = linked(roots, a, b)
+            found = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[found], links[found], ids[roots[found]])],
+                                             names=["id", "links", "root"])
 
 
 def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                      label_col: str = "label", cosine: float = 0.93, blocks: int = 8, tile: int = 2048) -> DataFrame:
+                      label_col: str = "label", cosine: float = 0.93, tile: int = 2048) -> DataFrame:
     """Link all vectors of the same label whose cosine is ``cosine`` or more.
 
     Returns a row per row of ``vectors``: the id, ``n_links`` (other vectors
@@ -97,34 +102,19 @@ def link_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<float>").alias("vector"))
     takes_part = F.col("id").isNotNull() & F.col("label").isNotNull() & has_direction("vector")
-    different = stored(rows.where(takes_part).groupBy("label", "vector")
-                       .agg(F.min("id").alias("id"), F.count("*").alias("members")), "different-vectors")
-    kind = different.schema["label"].dataType.simpleString()
-    spread = different.mapInArrow(
-        partial(_rotated, blocks=blocks, cosine=cosine),
-        f"label {kind}, vector array<float>, id long, members long, rotated array<float>, cells array<long>")
-    spread = spread.select("*", F.posexplode("cells").alias("block", "at")).select(
-        F.struct("label", F.size("vector").alias("size"), "block", "at").alias("cell"),
-        "id", "members", "vector", "rotated")
-    sizes = stored(spread.groupBy("cell").agg(F.count("*").alias("n")), "cell-sizes")
-    cells = sizes.select(F.col("cell").alias("a"))
-    following = F.struct(*(F.col(f"a.{c}").alias(c) for c in ("label", "size", "block")), (F.col("a.at") + 1).alias("at"))
-    near = cells.select("a", F.explode(F.array("a", following)).alias("b")).join(
-        sizes.select(F.col("cell").alias("b")), "b", "left_semi")
-
-    def pairs(group: pa.Table) -> pa.Table:
-        return _linked(group, blocks, cosine)
-
-    links = stored(tile_pairs(spread, near, sizes, tile).groupBy("tile_pair")
-                   .applyInArrow(pairs, "id long, links long, root long"), "vector-links")
+    links = stored(tiles_to_compare(vector_tiles(rows.where(takes_part), tile)).mapInArrow(
+        partial(_compared, cosine=cosine), "id long, links long, root long"), "vector-links")
     labels = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    groups = stored(different.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-                    .join(labels, different.id == labels.node, "left")
-                    .select("label", "vector", (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                            F.coalesce("component", "id").alias("component")), "vector-groups")
-    out = rows.withColumn("joins", takes_part).alias("r").join(
-        groups.alias("g"), F.col("joins") & (F.col("r.label") == F.col("g.label"))
-        & (F.col("r.vector") == F.col("g.vector")), "left")
+    # 128 bits stand for a vector from here on, so that copies find their group without another shuffle of all vectors.
+    same = ["label", "hash", "other_hash"]
+    hashed = rows.select("id", "label", takes_part.alias("joins"), F.xxhash64("vector").alias("hash"),
+                         F.xxhash64(F.lit(1), "vector").alias("other_hash"))
+    groups = hashed.where("joins").groupBy(same).agg(F.min("id").alias("least"), F.count("*").alias("members"))
+    links = links.groupBy("id").agg(F.sum("links").alias("links"))
+    groups = (groups.join(links, groups.least == links.id, "left").join(labels, groups.least == labels.node, "left")
+              .select(*same, (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                      F.coalesce("component", "least").alias("component"), F.lit(True).alias("joins")))
+    out = hashed.join(groups, ["joins", *same], "left")
     component = F.coalesce("component", "id")
     return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                       component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
