@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import reports as R
 from tillroll.plans.star import Star
-from tillroll.plans.warehouse import FEED_OF, default_warehouse, load_warehouse, stored_table
+from tillroll.plans.warehouse import FEED_OF, compact_tables, default_warehouse, load_warehouse, stored_table
 from tillroll.sources.feeds import FEED_KEYS
 
 _STORED_NAMES = {"price": "unit_price_usd", "cost": "unit_cost_usd"}
@@ -59,4 +59,6 @@ def warehouse_reports(spark: SparkSession, feeds: str) -> DataFrame:
     """Load the feeds into their warehouse and report from what is stored there."""
     warehouse = default_warehouse(spark, feeds, "load")
     load_warehouse(spark, feeds, warehouse)
+    # Many queries follow, so what loads have added is merged once and not in each of them.
+    compact_tables(spark, warehouse)
     return stored_reports(spark, warehouse)

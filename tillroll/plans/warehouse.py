@@ -220,7 +220,7 @@ def load_tables(spark: SparkSession, warehouse: str, classified: Callable[[str],
     for table in STORED_TABLES:
         rows = classified(table)
         if table == "sales":
-            rows = _check_references(spark, warehouse, rows, accepted)
+            rows = _check_references(spark, warehouse, rows, accepted, staged)
         # Checked once; rejects, accepted rows and counts all come from what is written here.
         staged.append(write_version(rows, f"{warehouse}/_staging/checked_{table}"))
         checked = spark.read.schema(rows.schema).parquet(staged[-1])
@@ -236,16 +236,25 @@ def load_tables(spark: SparkSession, warehouse: str, classified: Callable[[str],
                                          "rows_stored bigint")
 
 
-def _check_references(spark: SparkSession, warehouse: str, rows: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
-    """Flag sales lines whose customer or product is neither stored nor among the rows ``accepted`` for its table."""
-    refs = []
+def _check_references(spark: SparkSession, warehouse: str, rows: DataFrame, accepted: dict[str, DataFrame],
+                      staged: list[str]) -> DataFrame:
+    """Flag sales lines whose customer or product is neither stored nor among the rows ``accepted`` for its table.
+
+    Unknown keys are found first and written to a folder that is added to
+    ``staged``. They are few as a rule, so Spark sends them to the lines
+    instead of shuffling whole lines.
+    """
+    lines, refs = rows, []
     for name, table, col in (("unknown_customer", "customers", "customer_key"),
                              ("unknown_product", "products", "product_key")):
-        known = stored_table(spark, warehouse, table).select(col).union(accepted[table].select(col)).distinct()
-        rows = join_on_skewed_key(rows, known.withColumn(f"_{col}_known", F.lit(True)), col, "left")
-        refs.append((name, F.col(col).isNotNull() & F.col(f"_{col}_known").isNull()))
+        known = stored_table(spark, warehouse, table).select(col).union(accepted[table].select(col))
+        unknown = lines.select(col).where(F.col(col).isNotNull()).distinct().join(known, col, "left_anti")
+        staged.append(write_version(unknown, f"{warehouse}/_staging/{name}"))
+        unknown = spark.read.schema(unknown.schema).parquet(staged[-1])
+        rows = join_on_skewed_key(rows, unknown.withColumn(f"_{name}", F.lit(True)), col, "left")
+        refs.append((name, F.col(f"_{name}")))
     reason = F.coalesce(F.col("reason"), first_failure(refs))
-    return rows.withColumn("reason", reason).drop("_customer_key_known", "_product_key_known")
+    return rows.withColumn("reason", reason).drop(*(f"_{name}" for name, _ in refs))
 
 
 # ---------------------------------------------------------------------------

@@ -83,9 +83,17 @@ class KeyedTable:
         parts = self.parts()
         return self._scan(parts) if len(parts) < 2 else self._latest(self._scan(parts))
 
+    def part(self, part_id: str) -> DataFrame | None:
+        """The rows that were written as ``part_id``; None before that."""
+        own = [part for part in self.parts() if part[0] == part_id]
+        return self._scan(own) if own else None
+
     def rows_of(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The current rows of some keys, as they were before the part ``before``."""
-        rows = self._scan(self.parts(before))
+        parts = self.parts(before)
+        rows = self._scan(parts)
+        if not parts:
+            return rows
         if isinstance(rows.schema[self.keys[0]].dataType, IntegralType):
             rows = rows.where(key_ranges(keys, self.keys[0]))
         return self._latest(rows.join(keys, list(self.keys), "left_semi"))
@@ -95,17 +103,18 @@ class KeyedTable:
         parts = self.parts()
         kind = "changes" if len(parts) > 1 or not self._scan(parts).isEmpty() else "version"
         rows = batch.to(StructType.fromDDL(self.schema))
-        return self._scan([("", self._write(self._latest(rows), kind, part_id))]).count()
+        return self._scan([("", self._write(rows, kind, part_id))]).count()
 
     def compact(self) -> None:
         """Write the current rows as a new complete version. Earlier parts are kept."""
         parts = self.parts()
         if len(parts) > 1:
-            self._write(self.read(), "version", parts[-1][0])
+            self._write(self._scan(parts), "version", parts[-1][0])
 
     def _write(self, rows: DataFrame, kind: str, part_id: str | None) -> str:
         name = f"{part_id}-{uuid.uuid4().hex[:8]}" if part_id else new_version_id()
         if self.keys:
-            rows = rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+            # Ranges keep the rows of a key together, so the last one is found without another shuffle.
+            rows = self._latest(rows.repartitionByRange(*self.keys)).sortWithinPartitions(*self.keys)
         rows.write.mode("errorifexists").parquet(f"{self.folder}/{kind}={name}")
         return f"{self.folder}/{kind}={name}"
