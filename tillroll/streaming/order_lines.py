@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import month_label
 from tillroll.operators.constraints import first_failure
-from tillroll.operators.current import latest_per_key, upsert
+from tillroll.operators.current import latest_per_key
 from tillroll.plans.star import Star
 from tillroll.plans.warehouse import default_warehouse, keyed_table, stored_columns, stored_table
 from tillroll.sources.feeds import ARRIVAL_ORDER, FEED_COLUMNS
@@ -137,20 +137,23 @@ class SalesStreamApplier:
         else:
             batch = batch.where(F.col("order_number").isNotNull() & F.col("line_item").isNotNull())
 
-        incoming = latest_per_key(_sales_rows(batch), KEYS, SALES_COLUMNS[2:] + STAMP)
         sales, part = keyed_table(spark, self.state_dir, "sales"), f"{epoch:012d}"
-        replaced = sales.rows_of(incoming.select(*KEYS), before=part)
-        affected = upsert(replaced, incoming, KEYS)
-        # Rows that actually change (an exact copy or an older correction
-        # leaves its key as it was).
-        changed_old = replaced.join(affected, [*KEYS, *STAMP], "left_anti")
-        changed_new = affected.join(replaced, [*KEYS, *STAMP], "left_anti")
+        if all(part_id < part for part_id, _ in sales.parts()):
+            stored = sales.rows_of(batch.select(*KEYS).distinct(), before=part).withColumn("stored", F.lit(True))
+            rows = stored.unionByName(_sales_rows(batch).withColumn("stored", F.lit(False)))
+            last = latest_per_key(rows, KEYS, order_by=[*STAMP, "stored"])
+            # Rows that actually change (an exact copy or an older correction
+            # leaves its key as it was).
+            sales.apply(last.where(~F.col("stored")).drop("stored"), part)
+        # Totals come from the rows just stored, so the batch is worked through once.
+        changed_new = sales.part(part)
+        if changed_new is None:
+            return
+        changed_old = sales.rows_of(changed_new.select(*KEYS), before=part)
         if self.months and not _committed(spark, self._dir("lines_by_month"), epoch):
             self._apply_months(spark, epoch, changed_old, changed_new)
         if self.products and not _committed(spark, self._dir("units_by_product"), epoch):
             self._apply_products(spark, epoch, changed_old, changed_new)
-        if all(part_id < part for part_id, _ in sales.parts()):
-            sales.apply(changed_new, part)
 
     def _apply_months(self, spark, epoch, old: DataFrame, new: DataFrame) -> None:
         delta = (old.select(month_label("order_date").alias("order_month"), F.lit(-1).alias("d"))
