@@ -28,6 +28,23 @@ def order_lines(spark, n, day, first=1):
     return feed(spark, "order_lines", [(i, 1, day, None, 1, 1, 1, 2, "USD", *STAMP, first + i) for i in range(n)])
 
 
+def test_a_stream_works_through_a_batch_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(quantity):
+        seen.add(1)
+        return quantity
+
+    apply = SalesStreamApplier(str(tmp_path / "state"), months=True, products=True)
+    apply(order_lines(spark, 10, "1/5/2020").withColumn("quantity", counted("quantity")), 0)
+    assert seen.value == 10
+    apply(order_lines(spark, 4, "2/5/2020", first=100), 1)
+    apply(order_lines(spark, 10, "1/5/2020"), 2)  # sent again
+    state = current_state(spark, f"{tmp_path}/state/lines_by_month", MONTHS_STATE)
+    assert dict(state.collect()) == {"2020-01": 6, "2020-02": 4}
+
+
 def test_lines_are_not_shuffled_to_check_references(spark, tmp_path):
     store, staged = str(tmp_path / "store"), []
     warehouse.ensure_tables(spark, store)
