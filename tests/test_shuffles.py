@@ -54,3 +54,12 @@ def test_lines_are_not_shuffled_to_check_references(spark, tmp_path):
     checked = warehouse._check_references(spark, store, lines, known, staged)
     assert "hashpartitioning" not in checked._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.reason or "" for r in checked.collect()) == ["", "null_key", "unknown_customer", "unknown_product"]
+
+
+def test_a_script_reads_tables_that_a_second_load_has_merged(spark, tmp_path):
+    root = feeds(spark, tmp_path / "feeds")
+    for _ in range(2):
+        rows = sql_access.run_sql_script(spark, root, "SELECT count(*) FROM Customers").collect()
+        assert [r.row_values for r in rows] == [["2"]]
+    store = warehouse.default_warehouse(spark, root, "load")
+    assert len(warehouse.keyed_table(spark, store, "customers").parts()) == 1

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.csv_exports import EXPORT_HEADERS
-from tillroll.plans.warehouse import STORED_TABLES, default_warehouse, load_warehouse, stored_table
+from tillroll.plans.warehouse import STORED_TABLES, compact_tables, default_warehouse, load_warehouse, stored_table
 from tillroll.sources.tables import new_version_id, write_version
 
 IGNORE_CASE_AND_ACCENTS = "UNICODE_CI_AI"
@@ -24,21 +24,26 @@ RESULTS = "statement int, row_number bigint, row_values array<string>"
 STATEMENT = re.compile(r"""(?:[^;'"`/-]|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|[/-])+""", re.DOTALL)
 COMMENT = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
 
-#: The eleven standard reports. A group whose spellings differ shows the smallest one.
+#: The eleven standard reports. A group whose spellings differ shows the smallest one. Lines are added up by key before
+#: they meet names, so text is compared once for each product or customer and not for each line.
 STANDARD_REPORTS_SCRIPT = """
 -- Top ten products by units sold
 SELECT min(p.`Product Name` COLLATE UTF8_BINARY) AS product_name, sum(s.Quantity) AS total_quantity_sold
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey
+FROM (SELECT ProductKey, sum(Quantity) AS Quantity FROM Sales GROUP BY ProductKey) s
+JOIN Products p ON s.ProductKey = p.ProductKey
 GROUP BY p.`Product Name` ORDER BY total_quantity_sold DESC NULLS LAST, product_name NULLS FIRST LIMIT 10;
 
 -- Revenue per product category
 SELECT min(p.Category COLLATE UTF8_BINARY) AS category, sum(s.Quantity * p.`Unit Price USD`) AS total_revenue
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey
+FROM (SELECT ProductKey, sum(Quantity) AS Quantity FROM Sales GROUP BY ProductKey) s
+JOIN Products p ON s.ProductKey = p.ProductKey
 GROUP BY p.Category ORDER BY total_revenue DESC NULLS LAST, category NULLS FIRST;
 
 -- Top ten customer cities by revenue
-SELECT min(c.City COLLATE UTF8_BINARY) AS city, sum(s.Quantity * p.`Unit Price USD`) AS total_sales
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey JOIN Customers c ON s.CustomerKey = c.CustomerKey
+SELECT min(c.City COLLATE UTF8_BINARY) AS city, sum(s.revenue) AS total_sales
+FROM (SELECT s.CustomerKey, sum(s.Quantity * p.`Unit Price USD`) AS revenue
+      FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey GROUP BY s.CustomerKey) s
+JOIN Customers c ON s.CustomerKey = c.CustomerKey
 GROUP BY c.City ORDER BY total_sales DESC NULLS LAST, city NULLS FIRST LIMIT 10;
 
 -- Customers by age
@@ -47,22 +52,24 @@ FROM Customers GROUP BY age ORDER BY age NULLS FIRST;
 
 -- Top five products bought by women
 SELECT min(p.`Product Name` COLLATE UTF8_BINARY) AS product_name, 'Female' AS gender, sum(s.Quantity) AS total_quantity
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey JOIN Customers c ON s.CustomerKey = c.CustomerKey
-WHERE c.Gender = 'Female'
+FROM (SELECT s.ProductKey, sum(s.Quantity) AS Quantity FROM Sales s JOIN Customers c ON s.CustomerKey = c.CustomerKey
+      WHERE c.Gender = 'Female' GROUP BY s.ProductKey) s JOIN Products p ON s.ProductKey = p.ProductKey
 GROUP BY p.`Product Name` ORDER BY total_quantity DESC NULLS LAST, product_name NULLS FIRST LIMIT 5;
 
 -- Top five products bought by men
 SELECT min(p.`Product Name` COLLATE UTF8_BINARY) AS product_name, 'Male' AS gender, sum(s.Quantity) AS total_quantity
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey JOIN Customers c ON s.CustomerKey = c.CustomerKey
-WHERE c.Gender = 'Male'
+FROM (SELECT s.ProductKey, sum(s.Quantity) AS Quantity FROM Sales s JOIN Customers c ON s.CustomerKey = c.CustomerKey
+      WHERE c.Gender = 'Male' GROUP BY s.ProductKey) s JOIN Products p ON s.ProductKey = p.ProductKey
 GROUP BY p.`Product Name` ORDER BY total_quantity DESC NULLS LAST, product_name NULLS FIRST LIMIT 5;
 
 -- Customers on file
 SELECT count(DISTINCT CustomerKey) AS total_customers FROM Customers;
 
 -- Revenue per customer country
-SELECT min(c.Country COLLATE UTF8_BINARY) AS country, sum(s.Quantity * p.`Unit Price USD`) AS total_revenue
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey JOIN Customers c ON s.CustomerKey = c.CustomerKey
+SELECT min(c.Country COLLATE UTF8_BINARY) AS country, sum(s.revenue) AS total_revenue
+FROM (SELECT s.CustomerKey, sum(s.Quantity * p.`Unit Price USD`) AS revenue
+      FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey GROUP BY s.CustomerKey) s
+JOIN Customers c ON s.CustomerKey = c.CustomerKey
 GROUP BY c.Country ORDER BY total_revenue DESC NULLS LAST, country NULLS FIRST;
 
 -- Order lines per month
@@ -71,14 +78,18 @@ FROM Sales GROUP BY order_month ORDER BY order_month NULLS FIRST;
 
 -- Mean units per order line of each product
 SELECT min(p.`Product Name` COLLATE UTF8_BINARY) AS product_name,
-       CAST(avg(CAST(s.Quantity AS DECIMAL(10,0))) AS DECIMAL(14,4)) AS average_quantity_sold
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey
+       CAST(CAST(sum(s.units) AS DECIMAL(20,0)) / CAST(nullif(sum(s.n), 0) AS DECIMAL(20,0)) AS DECIMAL(14,4))
+         AS average_quantity_sold
+FROM (SELECT ProductKey, sum(Quantity) AS units, count(Quantity) AS n FROM Sales GROUP BY ProductKey) s
+JOIN Products p ON s.ProductKey = p.ProductKey
 GROUP BY p.`Product Name` ORDER BY average_quantity_sold DESC NULLS LAST, product_name NULLS FIRST;
 
 -- Revenue and mean line value per customer gender
-SELECT min(c.Gender COLLATE UTF8_BINARY) AS gender, sum(s.Quantity * p.`Unit Price USD`) AS total_revenue,
-       CAST(avg(s.Quantity * p.`Unit Price USD`) AS DECIMAL(38,6)) AS average_order_value
-FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey JOIN Customers c ON s.CustomerKey = c.CustomerKey
+SELECT min(c.Gender COLLATE UTF8_BINARY) AS gender, sum(s.revenue) AS total_revenue,
+       CAST(CAST(sum(s.revenue) AS DECIMAL(38,2)) / CAST(nullif(sum(s.n), 0) AS DECIMAL(20,0)) AS DECIMAL(38,6)) AS average_order_value
+FROM (SELECT s.CustomerKey, sum(s.Quantity * p.`Unit Price USD`) AS revenue, count(s.Quantity * p.`Unit Price USD`) AS n
+      FROM Sales s JOIN Products p ON s.ProductKey = p.ProductKey GROUP BY s.CustomerKey) s
+JOIN Customers c ON s.CustomerKey = c.CustomerKey
 GROUP BY c.Gender ORDER BY gender NULLS FIRST;
 """
 
@@ -150,4 +161,6 @@ def run_sql_script(spark: SparkSession, feeds: str, script: str = STANDARD_REPOR
     """Load the feeds into their warehouse and run an analyst's script on what is stored there."""
     warehouse = default_warehouse(spark, feeds, "load")
     load_warehouse(spark, feeds, warehouse)
+    # Many queries follow, so what loads have added is merged once and not in each of them.
+    compact_tables(spark, warehouse)
     return run_script(spark, warehouse, script)
