@@ -63,3 +63,10 @@ def test_a_script_reads_tables_that_a_second_load_has_merged(spark, tmp_path):
         assert [r.row_values for r in rows] == [["2"]]
     store = warehouse.default_warehouse(spark, root, "load")
     assert len(warehouse.keyed_table(spark, store, "customers").parts()) == 1
+
+
+def test_product_texts_are_joined_last(spark, tmp_path):
+    plan = extract.build_extract(spark, feeds(spark, tmp_path / "feeds"))._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert [next(k for k in ("product_key", "customer_key", "store_key") if k in line) for line in joins] == [
+        "product_key", "customer_key", "store_key"]

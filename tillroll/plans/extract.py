@@ -50,13 +50,16 @@ def build_extract(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per current order line with customer, product and store
     attributes left-joined from their current rows (no line is lost)."""
     star = Star(spark, root)
-    lines = star.priced_lines(["order_date", "customer_key", "store_key", "currency_code"],
-                              ["product_name", "brand", "category", "subcategory"], how="left")
+    lines = star.lines(["order_date", "customer_key", "store_key", "product_key", "quantity", "currency_code"])
+    products = star.products(["price", "product_name", "brand", "category", "subcategory"])
     customers = star.customers(["gender", "city", "state", "country", "continent"])
     stores = star.stores(["country", "state"]).select(
         "store_key", F.col("country").alias("store_country"), F.col("state").alias("store_state"))
-    wide = join_on_skewed_key(join_on_skewed_key(lines, customers, "customer_key", "left"), stores, "store_key", "left")
-    wide = wide.withColumn("order_year", F.year("order_date"))
+    # Each join may shuffle what the earlier ones have added, so the longest texts come last.
+    wide = lines
+    for dimension, key in ((stores, "store_key"), (customers, "customer_key"), (products, "product_key")):
+        wide = join_on_skewed_key(wide, dimension, key, "left")
+    wide = wide.withColumn("order_year", F.year("order_date")).withColumn("value", F.col("quantity") * F.col("price"))
     return wide.select(*EXTRACT_COLUMNS)
 
 
