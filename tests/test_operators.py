@@ -113,3 +113,14 @@ def test_approx_distinct_within_five_percent(spark):
     est = {r.column_name: r.n_unique_estimate for r in P.profile_distinct(df, "t", approx=True).collect()}
     assert abs(est["a"] - 7919) <= 0.05 * 7919
     assert est["n"] == 0
+
+
+def test_distinct_counts_keep_values_apart_from_their_rows(spark):
+    rows = [(1, 0.0, "a", T0, None), (1, -0.0, "A", T0, None), (2, math.nan, "", None, None), (None, math.nan, "a", T0, None)]
+    df = spark.createDataFrame(rows, "k bigint, x double, s string, t timestamp, nothing int")
+    counts = P.profile_distinct(df, "t1")
+    assert [tuple(r) for r in counts.collect()] == [
+        ("t1", "k", 2), ("t1", "x", 2), ("t1", "s", 3), ("t1", "t", 1), ("t1", "nothing", 0)]
+    assert [r.n_unique for r in P.profile_distinct(df.limit(0), "t1").collect()] == [0] * 5
+    # Expand would copy the whole row for each column.
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
