@@ -60,6 +60,36 @@ def test_split_files_equal_the_csv_module(spark, tmp_path, small_splits):
         assert [got[name][i + 1] for i in range(len(got[name]))] == expected
 
 
+def test_utf16_files_are_split_too(spark, tmp_path, small_splits):
+    rng, want = random.Random(3), {}
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name, encoding, start in (("little.csv", "utf-16-le", "\ufeff"), ("big.csv", "utf-16-be", "\ufeff\r\n")):
+        text = invented_file(rng, 900, "\r\n")
+        (folder / name).write_bytes((start + text).encode(encoding))
+        want[name] = [r for r in csv.reader(io.StringIO(text, newline="")) if r][1:]
+    (folder / "open.csv").write_bytes('a\n"never closed\n'.encode("utf-16"))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "2000")  # no longer file may be one value
+    try:
+        records, _ = read_csv_records(spark, str(folder), str(tmp_path / "staging"))
+        rows = records.select("file_name", "names", "record_number", F.transform("fields", field_value).alias("f")).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert {(r.file_name, *r.names) for r in rows} == {(name, "id", "text", "more") for name in want}
+    for name, expected in want.items():
+        got = {r.record_number: [x or "" for x in r.f] for r in rows if r.file_name == name and r.record_number}
+        assert [got[i + 1] for i in range(len(got))] == expected
+
+
+def test_utf16_characters_can_hold_the_bytes_of_a_line_break(spark, tmp_path):
+    for name, encoding, text in (("little.csv", "utf-16-le", "\u0a05\u0100"), ("big.csv", "utf-16-be", "\u0100\u0a05")):
+        (tmp_path / name).write_bytes(f"\ufeffa,b\n{text},1\n2,{text}\n".encode(encoding))
+    records, _ = read_csv_records(spark, str(tmp_path), str(tmp_path / "staging"))
+    got = {(r.file_name, r.record_number): r.fields for r in records.where("record_number > 0").collect()}
+    assert got == {("little.csv", 1): ["\u0a05\u0100", "1"], ("little.csv", 2): ["2", "\u0a05\u0100"],
+                   ("big.csv", 1): ["\u0100\u0a05", "1"], ("big.csv", 2): ["2", "\u0100\u0a05"]}
+
+
 def test_undeclared_files_become_typed_tables(spark, tmp_path):
     files = {"in/shop/1.csv": "Key,Price.,Open,Note\n007,1.5,true,\n7,NA,False,NA\n", "in/shop/2.csv": 'Note,Key,New\n" x",8,-\n',
              "in/shop/bad.csv": 'Key\n"1', "in/other.csv": "n\n0\n-0.0\n1e1\n10\n", "in/none/1.csv": "a\n", "in/lf/1.csv": 'k\n"7\n"\n'}

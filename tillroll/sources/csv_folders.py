@@ -6,7 +6,9 @@ the number of quotes before it is even. Quotes are summed up per block of a
 file, and blocks are then searched side by side; only records that reach over
 several lines are put together from them. No task ever holds a whole file.
 
-Files in UTF-16 can't be split at bytes and are read whole.
+Files in UTF-16 are split at line breaks of two bytes. These bytes can also
+meet in the middle of two rare characters; a file that has such a place is read
+whole.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from tillroll.operators.joins import join_on_skewed_key
 from tillroll.sources.landing import csv_fields, field_value, latin_text, split_csv_files
 from tillroll.sources.tables import qualified_path, write_version
 
-UTF16_MARKS = (bytearray(b"\xff\xfe"), bytearray(b"\xfe\xff"))
+UTF16_MARKS = {"UTF-16LE": bytearray(b"\xff\xfe"), "UTF-16BE": bytearray(b"\xfe\xff")}
+UTF8_MARK = bytearray(b"\xef\xbb\xbf")
 
 
 def _reader(spark: SparkSession):
@@ -35,23 +38,31 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("modificationTime").alias("exported_at"), F.col("length").alias("n_bytes"))
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its file, its block, its place there and its number of quotes."""
-    lines = _reader(spark).option("lineSep", "\n").text(folder).select(
+def _raw_lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Every line's bytes with its file, its block and its place there."""
+    return _reader(spark).option("encoding", encoding).option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), F.col("value").cast("binary").alias("line"))
+
+
+def _lines(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
+    """Every line with its file, its block, its place there, the bytes read for it and its number of quotes. Lines in
+    UTF-16 are turned into UTF-8."""
+    lines = _raw_lines(spark, paths, encoding).withColumn("n_read", F.octet_length("line") + len("\n".encode(encoding)))
+    if encoding in UTF16_MARKS:
+        lines = lines.withColumn("line", F.decode("line", encoding).cast("binary"))
     plain = F.decode("line", "ISO-8859-1")
     return lines.withColumn("quotes", F.length(plain) - F.length(F.replace(plain, F.lit('"'), F.lit(""))))
 
 
-def _block_starts(spark: SparkSession, lines: DataFrame, files: DataFrame) -> DataFrame:
+def _block_starts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each block of the files that can be read by lines, whether it begins within quotes, and the file's encoding.
 
-    A file is left out if it is in UTF-16, if a part of it couldn't be read or
-    if its last quote is never closed.
+    A file is left out if its lines are still in UTF-16, if a part of it couldn't
+    be read or if its last quote is never closed.
     """
     blocks = lines.groupBy("path", "block").agg(
-        F.sum("quotes").alias("quotes"), F.sum(F.octet_length("line") + 1).alias("n_read"),
+        F.sum("quotes").alias("quotes"), F.sum("n_read").alias("n_read"),
         F.bool_and(F.is_valid_utf8(F.col("line").cast("string"))).alias("is_utf8"),
         F.min_by(F.substring("line", 1, 2), "at").alias("mark"))
     file = Window.partitionBy("path")
@@ -59,10 +70,23 @@ def _block_starts(spark: SparkSession, lines: DataFrame, files: DataFrame) -> Da
     blocks = blocks.join(files.select("path", "n_bytes"), "path").select(
         "path", "block", (F.coalesce(before, F.lit(0)) % 2 == 1).alias("begins_open"),
         F.bool_and("is_utf8").over(file).alias("is_utf8"), F.first("mark").over(file.orderBy("block")).alias("mark"),
-        # A last line without an end counts a byte too many, and a byte order mark is skipped.
-        F.abs(F.sum("n_read").over(file) - F.col("n_bytes") + 1).alias("missing"),
+        # A last line without an end counts one or two bytes too many, and a byte order mark of UTF-8 is skipped.
+        (F.sum("n_read").over(file) - F.col("n_bytes")).between(-3, 2).alias("complete"),
         (F.sum("quotes").over(file) % 2 == 0).alias("closed"))
-    return blocks.where(F.col("closed") & (F.col("missing") <= 2) & ~F.col("mark").isin(*map(F.lit, UTF16_MARKS)))
+    return blocks.where(F.col("closed") & F.col("complete") & ~F.col("mark").isin(*map(F.lit, UTF16_MARKS.values())))
+
+
+def _placed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines with the number of their record in the block, without blank lines between records."""
+    starts = _block_starts(lines, files).select("path", "block", "begins_open", "is_utf8")
+    block = Window.partitionBy("path", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    within = (F.sum("quotes").over(block) - F.col("quotes") + F.col("begins_open").cast("int")) % 2 == 1
+    marked = (F.col("block") == 0) & (F.count(F.lit(1)).over(block) == 1) & (F.substring("line", 1, 3) == F.lit(UTF8_MARK))
+    line = F.when(marked, F.substring("line", 4, 2_147_483_647)).otherwise(F.col("line"))
+    blank = F.col("line").isin(F.lit(bytearray(b"")), F.lit(bytearray(b"\r")))
+    return (lines.join(starts, ["path", "block"]).withColumns({"within": within, "line": line})
+            .where(F.col("within") | ~blank)
+            .withColumn("number", F.sum((~F.col("within")).cast("long")).over(block)).drop("begins_open", "n_read"))
 
 
 def _text(line: str, is_utf8: str) -> Column:
@@ -78,13 +102,10 @@ def read_csv_records(spark: SparkSession, folder: str, staging: str) -> tuple[Da
     second value is that folder, for the caller to remove once the records are used.
     """
     files = list_csv_files(spark, folder)
-    lines = _lines(spark, folder)
-    starts = _block_starts(spark, lines, files).select("path", "block", "begins_open", "is_utf8")
-    block = Window.partitionBy("path", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    within = (F.sum("quotes").over(block) - F.col("quotes") + F.col("begins_open").cast("int")) % 2 == 1
-    blank = F.col("line").isin(F.lit(bytearray(b"")), F.lit(bytearray(b"\r")))
-    placed = (lines.join(starts, ["path", "block"]).withColumn("within", within).where(F.col("within") | ~blank)
-              .withColumn("number", F.sum((~F.col("within")).cast("long")).over(block)).drop("begins_open"))
+    by_lines, whole = _utf16_files(spark, folder, files)
+    placed = _placed_lines(_lines(spark, folder), files)
+    for encoding, paths in by_lines.items():
+        placed = placed.union(_placed_lines(_lines(spark, paths, encoding), files))
     path = write_version(placed, f"{staging}/csv_lines")
     placed = spark.read.schema(placed.schema).parquet(path)
 
@@ -106,22 +127,37 @@ def read_csv_records(spark: SparkSession, folder: str, staging: str) -> tuple[Da
         "file_name", "exported_at", "names", (F.col("number") - 1).alias("record_number"), "fields")
     none = headers.select("file_name", "exported_at", "names", F.lit(None).cast("bigint").alias("record_number"),
                           F.lit(None).cast("array<string>").alias("fields"))
-    return rest.union(none).union(_whole_files(spark, folder, files)), path
+    return rest.union(none).union(_whole_files(spark, folder, whole)), path
 
 
-def _whole_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """The records of files in UTF-16, each file read as one value."""
-    first = _reader(spark).option("lineSep", "\n").text(folder).where("_metadata.file_block_start = 0").select(
-        F.col("_metadata.file_path").alias("path"), F.substring(F.col("value").cast("binary"), 1, 2).alias("mark"))
+def _utf16_files(spark: SparkSession, folder: str, files: DataFrame) -> tuple[dict[str, list[str]], list[str]]:
+    """The files in UTF-16 that can be read by lines, by their byte order, and those that can't."""
     # As many names as there are such files; Spark's driver lists all files anyway.
-    marked = first.where(F.col("mark").isin(*map(F.lit, UTF16_MARKS))).distinct()
-    found = [r.file_name for r in marked.join(files, "path").select("file_name").distinct().collect()]
+    first = _raw_lines(spark, folder).where("block = 0").groupBy("path").agg(
+        F.min_by(F.substring("line", 1, 2), "at").alias("mark"))
+    marked = first.where(F.col("mark").isin(*map(F.lit, UTF16_MARKS.values()))).join(files, "path").select("file_name", "mark")
+    found = [(f"{folder.rstrip('/')}/{r.file_name}", r.mark) for r in marked.collect()]
+    by_lines, whole = {}, []
+    for encoding, mark in UTF16_MARKS.items():
+        paths = sorted(path for path, own in found if own == mark)
+        if paths:
+            # Where a line break was seen within characters, the lines beside it have an odd number of bytes.
+            odd = _raw_lines(spark, paths, encoding).where(F.octet_length("line") % 2 == 1).select("path").distinct()
+            torn = {f"{folder.rstrip('/')}/{r.file_name}" for r in odd.join(files, "path").select("file_name").collect()}
+            whole += sorted(torn)
+            if len(torn) < len(paths):
+                by_lines[encoding] = [path for path in paths if path not in torn]
+    return by_lines, whole
+
+
+def _whole_files(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """The records of these files, each file read as one value."""
     names = "file_name string, exported_at timestamp, names array<string>, record_number bigint, fields array<string>"
-    if not found:
+    if not paths:
         return spark.createDataFrame([], names)
     below = len(qualified_path(spark, folder)) + 2
     whole = (spark.read.format("binaryFile").option("ignoreCorruptFiles", "true")
-             .load([f"{folder.rstrip('/')}/{name}" for name in found])
+             .load(paths)
              .select(F.expr(f"substring(path, {below})").alias("file_name"), F.col("modificationTime").alias("exported_at"),
                      "content"))
     records = split_csv_files(whole)
