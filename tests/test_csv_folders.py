@@ -106,3 +106,14 @@ def test_undeclared_files_become_typed_tables(spark, tmp_path):
     assert [r.file_name for r in read_current(spark, f"{store}/_quarantine/unreadable_files").collect()] == ["shop/bad.csv"]
     kept = load_undeclared_csv(spark, str(tmp_path / "in"), str(tmp_path / "verbatim"), missing=[""]).collect()
     assert ("shop", "Note", "string", 3, 1, 2) in set(map(tuple, kept))
+
+
+def test_undeclared_utf16_files_can_be_longer_than_one_value(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/long.csv").write_bytes(("Key,Note\n" + "".join(f'{i},"a\n{i % 7}"\n' for i in range(500))).encode("utf-16"))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "2000")
+    try:
+        got = load_undeclared_csv(spark, str(tmp_path / "in"), str(tmp_path / "store")).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert set(map(tuple, got)) == {("files", "Key", "bigint", 500, 0, 500), ("files", "Note", "string", 500, 0, 7)}
